@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vantage.functions.keys import contains_ignore_case, key_head, key_rest
 from vantage.operators.cells import (
     cell_scan,
+    cell_upsert,
     current_cells,
     rows_to_cells,
     rowkey_contains,
@@ -96,6 +97,19 @@ def channel_orders_query(spark: SparkSession, tables_dir: str, needle: str = "ch
     return orders_by_key(read_table(spark, tables_dir, "channel_order_cells"), needle)
 
 
+def merge_batch(stored: DataFrame, incoming_puts: DataFrame, out_path: str) -> DataFrame:
+    """Merge a batch of puts into a stored cell table and write the result to ``out_path``.
+
+    The stored table is never overwritten in place (a table cannot be
+    replaced while it is read); the merged table goes to a new location
+    named by the caller, typically after the batch, so replaying a batch
+    rewrites the same folder with the same rows.
+    """
+    merged = cell_upsert(stored, incoming_puts)
+    merged.write.mode("overwrite").parquet(out_path)
+    return stored.sparkSession.read.parquet(out_path)
+
+
 def _current_sql(table: str) -> str:
     return (
         f"(SELECT row_key, family, qualifier, value, version FROM {table} "

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from vantage.operators.features import MEAN, NUMBER, bucket_column, minmax_scale
 from vantage.operators.params import read_boundaries, read_weights
+from vantage.plans.transfer import work_database
+from vantage.session import work_path
+from vantage.sources import catalog, files
 from vantage.sources.tables import read_table
 
 
@@ -225,18 +228,90 @@ def latest_rows(df: DataFrame, key: Sequence[str], order_first: str) -> DataFram
     )
 
 
+def run_index_job(stats: DataFrame, params: DataFrame, target: str, source_name: str | None = None) -> DataFrame:
+    """The index job: read boundaries, compute the indices and replace catalog table ``target``.
+
+    Boundaries are read and checked before anything is written; a target
+    equal to the source is refused. Rerunning replaces the table again with
+    the same rows. Returns the written table.
+    """
+    if source_name is not None and source_name.strip().lower() == target.strip().lower():
+        raise ValueError("the index table would replace its own source")
+    bounds = index_boundaries(params)
+    catalog.write_table(asset_index(stats, bounds), target)
+    return stats.sparkSession.table(target)
+
+
+def run_score_job(index: DataFrame, params: DataFrame, target: str) -> DataFrame:
+    """The score job: read the three weights once, score the index table, replace ``target``."""
+    weights = read_weights(params, WEIGHT_KINDS)
+    catalog.write_table(asset_scores(index, weights), target)
+    return index.sparkSession.table(target)
+
+
+def run_valuation(stats: DataFrame, params: DataFrame, index_target: str, score_target: str) -> DataFrame:
+    """Index job then score job in one run; parameters are checked before either writes.
+
+    The score job reads the written index table, so the statistics are
+    bucketed once and the scaling pass starts from stored rows.
+    """
+    index_boundaries(params)
+    read_weights(params, WEIGHT_KINDS)
+    index = run_index_job(stats, params, index_target)
+    return run_score_job(index, params, score_target)
+
+
+def asset_index_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the index job into the work database and return the index table."""
+    db = work_database(spark)
+    return run_index_job(
+        read_table(spark, tables_dir, "asset_stats_day"),
+        read_table(spark, tables_dir, "eval_params"),
+        f"{db}.asset_index_day",
+        source_name=f"{db}.asset_stats_day",
+    )
+
+
+def asset_scores_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the score job on the index job's table and return the score table."""
+    db = work_database(spark)
+    index = asset_index_job_query(spark, tables_dir)
+    return run_score_job(index, read_table(spark, tables_dir, "eval_params"), f"{db}.asset_score_day")
+
+
+def asset_valuation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw statistics and parameters to the three value scores, writing both tables."""
+    db = work_database(spark)
+    return run_valuation(
+        read_table(spark, tables_dir, "asset_stats_day"),
+        read_table(spark, tables_dir, "eval_params"),
+        f"{db}.asset_index_all",
+        f"{db}.asset_score_all",
+    )
+
+
+def asset_index_for_date_query(spark: SparkSession, tables_dir: str, day: str = "2024-02-15") -> DataFrame:
+    """Index one business date and replace only that date's partition of the index folder."""
+    stats = read_table(spark, tables_dir, "asset_stats_day")
+    bounds = index_boundaries(read_table(spark, tables_dir, "eval_params"))
+    result = asset_index_for_date(stats, bounds, day)
+    path = work_path(spark, "asset_index_by_date")
+    files.write_parquet(result, path, partition_by=["eval_date"], replace_partitions=True)
+    stored = files.read_parquet(spark, path).where(F.col("eval_date") == F.lit(day).cast("date"))
+    return stored.select(*result.columns)
+
+
 def asset_latest_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One statistics row per asset and day: the latest delivery."""
     stats = read_table(spark, tables_dir, "asset_stats_day")
     return latest_rows(stats, ["asset_global_id", "statis_date"], "etl_time")
 
 
-# DuckDB SQL stating the index job's result over tables named as in the folder.
-ASSET_INDEX_SQL = """
+_INDEX_TEMPLATE = """
 WITH s1 AS (
   SELECT s.*, (SELECT count(*) FROM eval_params p
                WHERE p.config_type = 'relevance' AND p.config_metric_min <= s.cost_result) AS b1
-  FROM asset_stats_day s WHERE cost_result IS NOT NULL),
+  FROM {stats} s WHERE cost_result IS NOT NULL),
 m1 AS (SELECT b1, avg(cost_result) AS cost_index FROM s1 GROUP BY b1),
 s2 AS (
   SELECT s1.*, m1.cost_index,
@@ -254,6 +329,14 @@ SELECT asset_global_id, asset_name, statis_date AS eval_date,
 FROM s2 JOIN m2 USING (b2) WHERE last_update_period IS NOT NULL
 """
 
+# DuckDB SQL stating the index job's result over tables named as in the folder.
+ASSET_INDEX_SQL = _INDEX_TEMPLATE.format(stats="asset_stats_day")
+
+# DuckDB SQL stating the index job's result for the business date 2024-02-15.
+ASSET_INDEX_FOR_DATE_SQL = _INDEX_TEMPLATE.format(
+    stats="(SELECT * FROM asset_stats_day WHERE statis_date = DATE '2024-02-15')"
+)
+
 _SCALED_SQL = """
 WITH idx AS ({index}),
 w AS (SELECT

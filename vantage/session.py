@@ -61,3 +61,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Pandas functions run in executor Python workers. When the package is not
+    installed there (or shipped with ``--py-files``), pickling its functions
+    by value lets the workers run them without importing the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
