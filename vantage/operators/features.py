@@ -245,29 +245,50 @@ def approx_quantiles(
     probabilities: Sequence[float] = (0.25, 0.5, 0.75),
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Approximate quantiles of each metric, as candidate bucket boundaries.
-
-    One aggregate pass with ``percentile_approx`` (rank error at most
-    n / accuracy) and an exact non-null count per metric; nulls are ignored
-    and a NaN raises an error. One row per metric and probability.
+    """Quantiles of each metric, as candidate bucket boundaries.
+
+    Pass one sketches each metric with ``percentile_approx`` (rank error at
+    most n / accuracy): it returns the smallest value v whose rank (the count
+    of values <= v) reaches about q * n. With many equal values that rank can
+    jump far past q * n, while the value just below v sits closer. Pass two
+    counts, in one aggregate, the exact rank of v and of the next smaller
+    value; the value whose rank is closer to q * n is kept (v on a tie), so
+    boundaries never decrease with q. Nulls are ignored, a NaN raises an
+    error, and ``n`` is the exact non-null count. One row per metric and q.
     """
-    aggs = []
+    clean = df.select(*[_nan_guard(F.col(m).cast("double"), m).alias(m) for m in metrics])
+    sketch_aggs = []
     for m in metrics:
-        x = _nan_guard(F.col(m).cast("double"), m)
-        aggs += [
-            F.percentile_approx(x, list(probabilities), accuracy).alias(f"{m}__q"),
-            F.count(x).alias(f"{m}__n"),
+        sketch_aggs += [
+            F.percentile_approx(m, list(probabilities), accuracy).alias(f"{m}__q"),
+            F.count(m).alias(f"{m}__n"),
         ]
-    wide = df.agg(*aggs)
+    sketch = clean.agg(*sketch_aggs)
+    ranks = []
+    for m in metrics:
+        for i, _ in enumerate(probabilities):
+            v = F.col(f"{m}__q")[i]
+            x = F.col(m)
+            ranks += [
+                F.count(F.when(x <= v, 1)).alias(f"{m}__{i}__le"),
+                F.count(F.when(x < v, 1)).alias(f"{m}__{i}__lt"),
+                F.max(F.when(x < v, x)).alias(f"{m}__{i}__below"),
+            ]
+    counted = clean.crossJoin(F.broadcast(sketch)).agg(*ranks).crossJoin(F.broadcast(sketch))
     rows = []
     for m in metrics:
+        n = F.col(f"{m}__n")
         for i, q in enumerate(probabilities):
+            target = n * F.lit(float(q))
+            v, le = F.col(f"{m}__q")[i], F.col(f"{m}__{i}__le")
+            below, lt = F.col(f"{m}__{i}__below"), F.col(f"{m}__{i}__lt")
+            closer_below = below.isNotNull() & (F.abs(target - lt) < F.abs(le - target))
             rows.append(
                 F.struct(
                     F.lit(m).alias("metric"),
                     F.lit(float(q)).alias("q"),
-                    F.col(f"{m}__q")[i].alias("boundary"),
-                    F.col(f"{m}__n").alias("n"),
+                    F.when(closer_below, below).otherwise(v).alias("boundary"),
+                    n.alias("n"),
                 )
             )
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return counted.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

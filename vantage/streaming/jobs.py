@@ -58,17 +58,26 @@ CELL_SCHEMA = StructType(
 )
 
 
-def read_puts_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Read the Parquet files of one table in ``folder`` as a stream of puts."""
-    name = table_path("", table).lstrip("/")
+def read_puts_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+) -> DataFrame:
+    """Read the Parquet files of ``folder`` matching ``file_glob`` as a stream of puts.
+
+    Files are taken in arrival order, ``files_per_batch`` per micro-batch;
+    the checkpoint records which files were consumed.
+    """
     return (
         spark.readStream.schema(CELL_SCHEMA)
-        .option("pathGlobFilter", name)
+        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return read_puts_stream(spark, tables_dir, table_path("", table).lstrip("/"))
+
+
 def _run(df: DataFrame, log_path: str, checkpoint: str, mode: str) -> None:
     q = (
         df.writeStream.outputMode(mode)
@@ -278,24 +287,35 @@ MINUTE_ORDERS_SCHEMA = StructType(
 )
 
 
-def minute_orders_watermarked_stream(puts: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Per channel and minute: the newest count among on-time puts, emitted once the minute closes.
+def minute_orders_watermarked_stream(puts: DataFrame, lateness_minutes: int = 10) -> DataFrame:
+    """Per channel and minute: the newest on-time count, emitted once the minute closes.
 
-    The event time is the minute written in the row key; a put whose minute
-    lies more than ``lateness`` behind the newest minute seen is dropped.
+    The event time is the minute written in the row key. A put is late when
+    its put time (the version, epoch milliseconds) falls more than
+    ``lateness_minutes`` after the end of its minute; late puts are dropped
+    row by row, so the result does not depend on how puts are batched. The
+    same limit is the watermark: a minute is emitted, and its state freed,
+    once the newest minute seen is that far past it.
     """
     parts = minute_key_parts("row_key")
-    rows = puts.where(
-        (F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]) & F.col("row_key").rlike(MINUTE_KEY)
-    ).select(
-        parts["channel"].alias("channel"),
-        F.try_to_timestamp(F.regexp_extract("row_key", r"\.(.*)$", 1), F.lit("yyyy-MM-dd HH:mm")).alias("minute"),
-        "version",
-        "value",
+    minute_ms = (
+        F.unix_date(parts["day"]).cast("bigint") * 86_400_000
+        + parts["hour"].cast("bigint") * 3_600_000
+        + parts["minute"].cast("bigint") * 60_000
+    )
+    rows = (
+        puts.where(
+            (F.col("family") == ORDER_CELL[0])
+            & (F.col("qualifier") == ORDER_CELL[1])
+            & F.col("row_key").rlike(MINUTE_KEY)
+        )
+        .select(parts["channel"].alias("channel"), minute_ms.alias("minute_ms"), "version", "value")
+        .where(F.col("minute_ms").isNotNull())
+        .where(F.col("version") <= F.col("minute_ms") + 60_000 + lateness_minutes * 60_000)
+        .withColumn("minute", F.timestamp_millis("minute_ms"))
     )
     return (
-        rows.where(F.col("minute").isNotNull())
-        .withWatermark("minute", lateness)
+        rows.withWatermark("minute", f"{lateness_minutes} minutes")
         .groupBy("channel", "minute")
         .agg(F.max(F.struct("version", "value")).alias("newest"), F.count(F.lit(1)).alias("puts"))
         .select("channel", "minute", F.col("newest.value").cast("bigint").alias("orders"), "puts")
@@ -313,14 +333,14 @@ def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
 def stream_cell_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the visit puts and return the maintained current cells."""
     out = _out(spark, "cell_latest", tables_dir)
-    run_cell_latest(read_puts_stream(spark, tables_dir, "visit_cells"), out)
+    run_cell_latest(_table_stream(spark, tables_dir, "visit_cells"), out)
     return read_cell_latest(spark, out)
 
 
 def stream_channel_daily_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order puts and return the maintained channel-day totals."""
     out = _out(spark, "channel_daily_orders", tables_dir)
-    stream = channel_daily_orders_stream(read_puts_stream(spark, tables_dir, "channel_order_cells"))
+    stream = channel_daily_orders_stream(_table_stream(spark, tables_dir, "channel_order_cells"))
     _run(stream, f"{out}/log", f"{out}/checkpoint", "update")
     return read_latest(spark, f"{out}/log", CHANNEL_DAILY_SCHEMA, ["channel", "day"])
 
@@ -328,7 +348,7 @@ def stream_channel_daily_orders_query(spark: SparkSession, tables_dir: str) -> D
 def stream_station_daily_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the station puts and return the maintained station-day totals."""
     out = _out(spark, "station_daily_totals", tables_dir)
-    stream = station_daily_totals_stream(read_puts_stream(spark, tables_dir, "station_cells"))
+    stream = station_daily_totals_stream(_table_stream(spark, tables_dir, "station_cells"))
     _run(stream, f"{out}/log", f"{out}/checkpoint", "update")
     return read_latest(spark, f"{out}/log", STATION_DAILY_SCHEMA, ["station", "day"])
 
@@ -338,9 +358,9 @@ def stream_daily_kpi_query(
 ) -> DataFrame:
     """Stream both put logs and return the maintained daily KPI rows."""
     out = _out(spark, "daily_kpi", tables_dir)
-    orders = order_delta_stream(read_puts_stream(spark, tables_dir, "channel_order_cells"), first, last)
+    orders = order_delta_stream(_table_stream(spark, tables_dir, "channel_order_cells"), first, last)
     _run(orders, f"{out}/orders/log", f"{out}/orders/checkpoint", "update")
-    visits = daily_visit_cells_stream(read_puts_stream(spark, tables_dir, "visit_cells"))
+    visits = daily_visit_cells_stream(_table_stream(spark, tables_dir, "visit_cells"))
     _run(visits, f"{out}/visits/log", f"{out}/visits/checkpoint", "update")
     return read_daily_kpi(spark, out, first, last)
 
@@ -348,6 +368,6 @@ def stream_daily_kpi_query(
 def stream_minute_orders_watermarked_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order puts and return the per-minute totals emitted so far."""
     out = _out(spark, "minute_orders_watermarked", tables_dir)
-    stream = minute_orders_watermarked_stream(read_puts_stream(spark, tables_dir, "channel_order_cells"))
+    stream = minute_orders_watermarked_stream(_table_stream(spark, tables_dir, "channel_order_cells"))
     _run(stream, f"{out}/log", f"{out}/checkpoint", "append")
     return read_log(spark, f"{out}/log", MINUTE_ORDERS_SCHEMA).drop("batch_id")
