@@ -101,14 +101,15 @@ def test_profile_builds_url_and_keeps_password_out_of_repr():
     assert jdbc.ConnectionProfile.from_env("X", env).options()["url"] == env["X_URL"]
 
 
-def test_catalog_sink_refuses_to_overwrite_its_source(spark):
-    catalog.ensure_database(spark, "vantage_test_db")
+def test_catalog_sink_refuses_to_overwrite_its_source(spark, scratch):
+    db = "db_" + os.path.basename(scratch).replace("-", "_")
+    catalog.ensure_database(spark, db, os.path.join(scratch, "warehouse"))
     df = spark.range(0, 10)
-    catalog.write_table(df, "vantage_test_db.t")
-    catalog.write_table(df, "vantage_test_db.t")
-    assert spark.table("vantage_test_db.t").count() == 10
+    catalog.write_table(df, f"{db}.t")
+    catalog.write_table(df, f"{db}.t")
+    assert spark.table(f"{db}.t").count() == 10
     with pytest.raises(ValueError):
-        catalog.write_table(spark.table("vantage_test_db.t").where("id > 3"), "vantage_test_db.t")
+        catalog.write_table(spark.table(f"{db}.t").where("id > 3"), f"{db}.t")
 
 
 def test_pipeline_dry_run_writes_nothing(spark, scratch):
