@@ -181,3 +181,35 @@ def test_visit_reconcile_and_hourly_profile(spark):
     assert rec == {dt.date(2024, 1, 15): (30, 22, 8), dt.date(2024, 1, 16): (None, None, None)}
     prof = sorted(tuple(r) for r in kpi.hourly_visit_profile(visits).collect())
     assert prof == [(dt.date(2024, 1, 15), 9, 15, 1), (dt.date(2024, 1, 15), 10, 7, 1)]
+
+
+def test_cell_table_create_and_drop(spark, scratch):
+    from vantage.operators.cells import CELL_COLUMNS, create_cell_table, drop_cell_table
+
+    name = "cells_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
+    created = create_cell_table(spark, name, path=scratch + "/cells")
+    assert created.columns == CELL_COLUMNS and created.count() == 0
+    with pytest.raises(ValueError):
+        create_cell_table(spark, name, path=scratch + "/cells")
+    assert drop_cell_table(spark, name) is True
+    assert drop_cell_table(spark, name) is False
+    assert not spark.catalog.tableExists(name)
+
+
+def test_day_key_forms(spark):
+    from pyspark.sql import functions as F
+
+    from vantage.functions.keys import day_key
+
+    row = spark.range(1).select(F.lit(dt.date(2024, 1, 15)).alias("d")).select(
+        day_key("d"), day_key("d", "yyyy-MM-dd", suffix=" "), day_key("d", prefix="PERIOD_")
+    ).first()
+    assert tuple(row) == ("20240115", "2024-01-15 ", "PERIOD_20240115")
+
+
+def test_case_sensitive_contains_option(spark):
+    from vantage.operators.cells import rowkey_contains
+
+    df = puts(spark, [("a.PERIOD_2024011509", "index", "pv", "1", 1), ("a.period_2024011509", "index", "pv", "1", 1)])
+    assert rowkey_contains(df, "PERIOD_20240115").count() == 2
+    assert [r.row_key for r in rowkey_contains(df, "PERIOD_20240115", ignore_case=False).collect()] == ["a.PERIOD_2024011509"]

@@ -150,3 +150,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(bucket_smooth(df.repartition(1), [50, 100], "x", "m").collect())
     b = sorted(bucket_smooth(df.repartition(13), [50, 100], "x", "m").collect())
     assert len(a) == 1000 and all(math.isclose(p.m, q.m) and p.id == q.id for p, q in zip(a, b))
+
+
+def test_vector_to_doubles_handles_sparse_vectors(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from vantage.operators.features import vector_to_doubles
+
+    df = spark.createDataFrame([(Vectors.sparse(3, {1: 2.0}),), (Vectors.dense([1.0, 0.0, 3.0]),)], ["v"])
+    assert [r.v for r in vector_to_doubles(df, "v").collect()] == [[0.0, 2.0, 0.0], [1.0, 0.0, 3.0]]

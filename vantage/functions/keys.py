@@ -105,3 +105,13 @@ def daily_key_day(c: Column | str) -> Column:
 def day_blank_fragments(c: Column | str) -> Column:
     """Distinct day texts (yyyy-MM-dd) that occur in the key followed by a blank."""
     return F.array_distinct(F.regexp_extract_all(col_(c), F.lit(DAY_BLANK_FRAGMENT), 1))
+
+
+def day_key(day: Column | str, pattern: str = "yyyyMMdd", prefix: str = "", suffix: str = "") -> Column:
+    """Key text of a day: the date formatted with ``pattern`` between a prefix and a suffix.
+
+    ``day_key("day")`` gives ``20240115``; ``day_key("day", "yyyy-MM-dd", suffix=" ")``
+    gives the minute-key fragment ``2024-01-15 ``; ``day_key("day", prefix="PERIOD_")``
+    gives the period-key needle.
+    """
+    return F.concat(F.lit(prefix), F.date_format(col_(day), pattern), F.lit(suffix))

@@ -120,6 +120,31 @@ def rowkey_equal(cells: DataFrame, key: str) -> DataFrame:
     return cells.where(F.col("row_key") == F.lit(key))
 
 
-def rowkey_contains(cells: DataFrame, needle: str) -> DataFrame:
-    """Cells whose row key contains ``needle`` ignoring ASCII case; no wildcards."""
-    return cells.where(contains_ignore_case("row_key", needle))
+def rowkey_contains(cells: DataFrame, needle: str, ignore_case: bool = True) -> DataFrame:
+    """Cells whose row key contains ``needle``; no wildcards.
+
+    By default ASCII case is ignored. With ``ignore_case=False`` the match is
+    byte for byte and Spark can push it into the Parquet scan.
+    """
+    if ignore_case:
+        return cells.where(contains_ignore_case("row_key", needle))
+    return cells.where(F.col("row_key").contains(needle))
+
+
+def create_cell_table(spark, name: str, path: str | None = None) -> DataFrame:
+    """Create an empty cell table in the catalog (optionally at ``path``); an existing table is an error."""
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField(c, LongType() if c == "version" else StringType()) for c in CELL_COLUMNS])
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name!r} already exists")
+    if path:
+        return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return spark.catalog.createTable(name, source="parquet", schema=schema)
+
+
+def drop_cell_table(spark, name: str) -> bool:
+    """Drop a cell table; a missing table is not an error. Returns whether it existed."""
+    existed = spark.catalog.tableExists(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return existed

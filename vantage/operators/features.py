@@ -230,6 +230,13 @@ def assemble_features(
     return df.select(*keep, feature_array(features).alias(output_col))
 
 
+def vector_to_doubles(df: DataFrame, vector_col: str, output_col: str | None = None) -> DataFrame:
+    """Turn an MLlib vector column (dense or sparse) into a plain array of doubles."""
+    from pyspark.ml.functions import vector_to_array
+
+    return df.withColumn(output_col or vector_col, vector_to_array(F.col(vector_col)))
+
+
 def expand_features(
     df: DataFrame, array_col: str, names: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
