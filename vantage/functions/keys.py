@@ -115,3 +115,26 @@ def day_key(day: Column | str, pattern: str = "yyyyMMdd", prefix: str = "", suff
     gives the period-key needle.
     """
     return F.concat(F.lit(prefix), F.date_format(col_(day), pattern), F.lit(suffix))
+
+
+def minute_key_fields(c: Column | str) -> dict[str, Column]:
+    """Channel and day text of a key already known to match ``MINUTE_KEY`` (plain substrings)."""
+    c = col_(c)
+    channel = F.substring_index(c, ".", 1)
+    return {"channel": channel, "day_text": F.substring(c, F.length(channel) + 2, 10)}
+
+
+def station_key_fields(c: Column | str) -> dict[str, Column]:
+    """Station and day text of a key already known to match ``STATION_KEY``."""
+    c = col_(c)
+    return {"station": F.substring_index(c, ".", 1), "day_text": c.substr(F.length(c) - 10, F.lit(10))}
+
+
+def period_key_fields(c: Column | str) -> dict[str, Column]:
+    """Site, day text (yyyyMMdd) and hour of a key already known to match ``PERIOD_KEY``."""
+    c = col_(c)
+    return {
+        "site": F.substring_index(c, ".", 1),
+        "day_text": c.substr(F.length(c) - 9, F.lit(8)),
+        "hour": c.substr(F.length(c) - 1, F.lit(2)).cast("int"),
+    }

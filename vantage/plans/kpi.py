@@ -25,9 +25,11 @@ from vantage.functions.keys import (
     daily_key_day,
     day_blank_fragments,
     key_head,
-    minute_key_parts,
+    minute_key_fields,
+    parse_date,
+    period_key_fields,
     period_key_parts,
-    station_key_parts,
+    station_key_fields,
 )
 from vantage.operators.cells import cell_scan, current_cells
 from vantage.sources.tables import read_table
@@ -149,13 +151,16 @@ def channel_daily_orders(puts: DataFrame) -> DataFrame:
     combined locally before its shuffle.
     """
     orders = _orders(puts, F.col("row_key").rlike(MINUTE_KEY))
-    parts = minute_key_parts("row_key")
-    return (
-        orders.select(parts["channel"].alias("channel"), parts["day"].alias("day"), "orders")
-        .where(F.col("day").isNotNull())
-        .groupBy("channel", "day")
+    f = minute_key_fields("row_key")
+    totals = (
+        orders.select(f["channel"].alias("channel"), f["day_text"].alias("day_text"), "orders")
+        .groupBy("channel", "day_text")
         .agg(F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("minutes"))
     )
+    # Dates are parsed on the small totals; text that is no valid date drops out.
+    return totals.select("channel", parse_date(F.col("day_text"), "yyyy-MM-dd").alias("day"), "orders", "minutes").where(
+        F.col("day").isNotNull()
+    )
 
 
 def channel_day_order_cells(puts: DataFrame) -> DataFrame:
@@ -171,20 +176,20 @@ def channel_day_order_cells(puts: DataFrame) -> DataFrame:
             & F.col("row_key").rlike(MINUTE_KEY)
         )
     )
-    parts = minute_key_parts("row_key")
+    f = minute_key_fields("row_key")
     totals = (
         cells.select(
-            parts["channel"].alias("channel"),
-            parts["day"].alias("day"),
+            f["channel"].alias("channel"),
+            f["day_text"].alias("day_text"),
             F.col("value").cast("bigint").alias("orders"),
             "version",
         )
-        .where(F.col("day").isNotNull())
-        .groupBy("channel", "day")
+        .groupBy("channel", "day_text")
         .agg(F.sum("orders").alias("orders"), F.max("version").alias("version"))
+        .where(parse_date(F.col("day_text"), "yyyy-MM-dd").isNotNull())
     )
     return totals.select(
-        F.concat_ws(".", "channel", F.date_format("day", "yyyy-MM-dd")).alias("row_key"),
+        F.concat_ws(".", "channel", "day_text").alias("row_key"),
         F.lit(ORDER_CELL[0]).alias("family"),
         F.lit(ORDER_CELL[1]).alias("qualifier"),
         F.col("orders").cast("string").alias("value"),
@@ -197,35 +202,40 @@ def station_daily_totals(puts: DataFrame) -> DataFrame:
     scanned = cell_scan(
         puts, [(*TCT_CELL, "tct"), (*MON_CELL, "mon")], F.col("row_key").rlike(STATION_KEY)
     )
-    parts = station_key_parts("row_key")
-    return (
+    f = station_key_fields("row_key")
+    totals = (
         scanned.select(
-            parts["station"].alias("station"),
-            parts["day"].alias("day"),
+            f["station"].alias("station"),
+            f["day_text"].alias("day_text"),
             F.col("tct").cast("bigint").alias("tct"),
             F.col("mon").cast("double").alias("mon"),
         )
-        .where(F.col("day").isNotNull())
-        .groupBy("station", "day")
+        .groupBy("station", "day_text")
         .agg(F.sum("tct").alias("tct"), F.sum("mon").alias("mon"), F.count(F.lit(1)).alias("row_keys"))
     )
+    return totals.select(
+        "station", parse_date(F.col("day_text"), "yyyy-MM-dd").alias("day"), "tct", "mon", "row_keys"
+    ).where(F.col("day").isNotNull())
 
 
 def hourly_visit_profile(puts: DataFrame) -> DataFrame:
     """Page views per day and hour summed over all sites, from the period rows."""
     scanned = cell_scan(puts, [(*PV_CELL, "pv")], F.col("row_key").rlike(PERIOD_KEY))
-    parts = period_key_parts("row_key")
-    return (
+    f = period_key_fields("row_key")
+    totals = (
         scanned.select(
-            parts["day"].alias("day"),
-            parts["hour"].alias("hour"),
-            parts["site"].alias("site"),
+            f["day_text"].alias("day_text"),
+            f["hour"].alias("hour"),
+            f["site"].alias("site"),
             F.col("pv").cast("bigint").alias("pv"),
         )
-        .where(F.col("day").isNotNull())
-        .groupBy("day", "hour")
+        .where(F.col("hour") <= 23)
+        .groupBy("day_text", "hour")
         .agg(F.sum("pv").alias("pv"), F.count_distinct("site").alias("sites"))
     )
+    return totals.select(parse_date(F.col("day_text"), "yyyyMMdd").alias("day"), "hour", "pv", "sites").where(
+        F.col("day").isNotNull()
+    )
 
 
 def sum_text_counts(puts: DataFrame) -> DataFrame:
