@@ -159,3 +159,16 @@ def test_vector_to_doubles_handles_sparse_vectors(spark):
 
     df = spark.createDataFrame([(Vectors.sparse(3, {1: 2.0}),), (Vectors.dense([1.0, 0.0, 3.0]),)], ["v"])
     assert [r.v for r in vector_to_doubles(df, "v").collect()] == [[0.0, 2.0, 0.0], [1.0, 0.0, 3.0]]
+
+
+def test_delivery_quality_counts_repeats_redeliveries_and_late_loads(spark):
+    import datetime as dt
+
+    from vantage.plans.valuation import delivery_quality
+
+    d = dt.date(2024, 1, 15)
+    on_time, late = dt.datetime(2024, 1, 16, 6), dt.datetime(2024, 1, 20, 6)
+    rows = [(1, d, 5.0, on_time), (1, d, 5.0, on_time), (1, d, 6.0, late), (2, d, None, on_time), (3, d, 1.0, on_time)]
+    stats = spark.createDataFrame(rows, "asset_global_id bigint, statis_date date, cost_result double, etl_time timestamp_ntz")
+    got = [tuple(r) for r in delivery_quality(stats).collect()]
+    assert got == [(d, 5, 3, 1, 1, 1)]

@@ -38,6 +38,7 @@ CASES = [
     (valuation.asset_latest_stats_query, valuation.ASSET_LATEST_STATS_SQL),
     (valuation.asset_index_for_date_query, valuation.ASSET_INDEX_FOR_DATE_SQL),
     (valuation.asset_valuation_query, valuation.ASSET_SCORES_SQL),
+    (valuation.delivery_quality_query, valuation.DELIVERY_QUALITY_SQL),
     (features.timeliness_bucket_query, features.TIMELINESS_BUCKET_SQL),
     (features.cost_smoothed_query, features.COST_SMOOTHED_SQL),
     (features.stability_from_config_query, features.STABILITY_FROM_CONFIG_SQL),

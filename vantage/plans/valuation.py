@@ -387,6 +387,49 @@ ASSET_SCORES_PER_DATE_SQL = _SCALED_SQL.format(
     partition_join="JOIN r ON r.rd = idx.eval_date",
 )
 
+def delivery_quality(stats: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Quality of the nightly statistics extract, one row per statistics day.
+
+    rows: delivered rows; assets: distinct assets; exact_repeats: rows that
+    repeat another row exactly; redelivered_assets: assets delivered with
+    more than one distinct row; late_rows: rows loaded more than
+    ``late_after_days`` days after the day they describe. Three aggregations,
+    each with a map-side partial step, so an asset delivered very often is
+    combined before its shuffle.
+    """
+    same_row = stats.groupBy(*stats.columns).agg(F.count(F.lit(1)).alias("copies"))
+    late = F.datediff(F.to_date("etl_time"), F.col("statis_date")) > late_after_days
+    per_asset = same_row.groupBy("statis_date", "asset_global_id").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.when(late, F.col("copies")).otherwise(0)).alias("late_rows"),
+    )
+    return per_asset.groupBy("statis_date").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("assets"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeats"),
+        F.count(F.when(F.col("distinct_rows") > 1, 1)).alias("redelivered_assets"),
+        F.sum("late_rows").alias("late_rows"),
+    )
+
+
+def delivery_quality_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per statistics day: rows, assets, exact repeats, re-delivered assets and late loads."""
+    return delivery_quality(read_table(spark, tables_dir, "asset_stats_day"))
+
+
+# DuckDB SQL for the delivery quality of the statistics extract.
+DELIVERY_QUALITY_SQL = """
+WITH r AS (SELECT *, count(*) AS copies FROM asset_stats_day GROUP BY ALL),
+a AS (SELECT statis_date, asset_global_id, sum(copies) AS rows, count(*) AS distinct_rows,
+             sum(CASE WHEN CAST(etl_time AS DATE) - statis_date > 1 THEN copies ELSE 0 END) AS late_rows
+      FROM r GROUP BY statis_date, asset_global_id)
+SELECT statis_date, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS assets,
+       CAST(sum(rows) - sum(distinct_rows) AS BIGINT) AS exact_repeats,
+       count(*) FILTER (WHERE distinct_rows > 1) AS redelivered_assets, CAST(sum(late_rows) AS BIGINT) AS late_rows
+FROM a GROUP BY statis_date
+"""
+
 # DuckDB SQL for the rows the index job drops.
 INDEX_DROPPED_ROWS_SQL = """
 SELECT asset_global_id, statis_date, etl_time,
