@@ -122,7 +122,9 @@ def daily_kpi_all_days(
     """
     spark = order_puts.sparkSession
     cal = calendar(spark, first, last)
-    orders = _orders(order_puts, F.col("row_key").rlike(r"[0-9]{4}-[0-9]{2}-[0-9]{2} "))
+    # Only keys with a blank can hold a day fragment; the fragments themselves are
+    # extracted after compaction, from one row per cell.
+    orders = _orders(order_puts, F.col("row_key").contains(" "))
     per_day = (
         orders.select(F.explode(day_blank_fragments("row_key")).alias("day_text"), "orders")
         .where((F.col("day_text") >= first) & (F.col("day_text") <= last))

@@ -228,37 +228,39 @@ def latest_rows(df: DataFrame, key: Sequence[str], order_first: str) -> DataFram
     )
 
 
-def run_index_job(stats: DataFrame, params: DataFrame, target: str, source_name: str | None = None) -> DataFrame:
-    """The index job: read boundaries, compute the indices and replace catalog table ``target``.
+def run_index_job(
+    stats: DataFrame, boundaries: dict[str, Sequence[float]], target: str, source_name: str | None = None
+) -> DataFrame:
+    """The index job: compute the indices and replace catalog table ``target``.
 
-    Boundaries are read and checked before anything is written; a target
-    equal to the source is refused. Rerunning replaces the table again with
-    the same rows. Returns the written table.
+    ``boundaries`` are read and checked beforehand (``index_boundaries``), so
+    invalid parameters fail before anything is written; a target equal to the
+    source is refused. Rerunning replaces the table again with the same rows.
+    Returns the written table.
     """
     if source_name is not None and source_name.strip().lower() == target.strip().lower():
         raise ValueError("the index table would replace its own source")
-    bounds = index_boundaries(params)
-    catalog.write_table(asset_index(stats, bounds), target)
+    catalog.write_table(asset_index(stats, boundaries), target)
     return stats.sparkSession.table(target)
 
 
-def run_score_job(index: DataFrame, params: DataFrame, target: str) -> DataFrame:
-    """The score job: read the three weights once, score the index table, replace ``target``."""
-    weights = read_weights(params, WEIGHT_KINDS)
+def run_score_job(index: DataFrame, weights: dict[str, float], target: str) -> DataFrame:
+    """The score job: score the index table with the given weights and replace ``target``."""
     catalog.write_table(asset_scores(index, weights), target)
     return index.sparkSession.table(target)
 
 
 def run_valuation(stats: DataFrame, params: DataFrame, index_target: str, score_target: str) -> DataFrame:
-    """Index job then score job in one run; parameters are checked before either writes.
+    """Index job then score job in one run.
 
-    The score job reads the written index table, so the statistics are
-    bucketed once and the scaling pass starts from stored rows.
+    Boundaries and weights are each read once, and both are checked before
+    either job writes. The score job reads the written index table, so the
+    statistics are bucketed once and scaling starts from stored rows.
     """
-    index_boundaries(params)
-    read_weights(params, WEIGHT_KINDS)
-    index = run_index_job(stats, params, index_target)
-    return run_score_job(index, params, score_target)
+    boundaries = index_boundaries(params)
+    weights = read_weights(params, WEIGHT_KINDS)
+    index = run_index_job(stats, boundaries, index_target)
+    return run_score_job(index, weights, score_target)
 
 
 def asset_index_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +268,7 @@ def asset_index_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = work_database(spark)
     return run_index_job(
         read_table(spark, tables_dir, "asset_stats_day"),
-        read_table(spark, tables_dir, "eval_params"),
+        index_boundaries(read_table(spark, tables_dir, "eval_params")),
         f"{db}.asset_index_day",
         source_name=f"{db}.asset_stats_day",
     )
@@ -275,8 +277,9 @@ def asset_index_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def asset_scores_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the score job on the index job's table and return the score table."""
     db = work_database(spark)
+    weights = read_weights(read_table(spark, tables_dir, "eval_params"), WEIGHT_KINDS)
     index = asset_index_job_query(spark, tables_dir)
-    return run_score_job(index, read_table(spark, tables_dir, "eval_params"), f"{db}.asset_score_day")
+    return run_score_job(index, weights, f"{db}.asset_score_day")
 
 
 def asset_valuation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
