@@ -26,14 +26,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is configured."""
+    """Use the session's checkpoint folder, or ``fallback`` when none is configured.
+
+    ``spark.checkpoint.dir`` is a core setting that a running session may not
+    change, so a missing one is supplied through the SparkContext instead.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
