@@ -89,6 +89,31 @@ def test_query_matches_its_sql(spark, tables, duck, fn, sql):
     assert got == _rows(duck.sql(sql).fetchall())
 
 
+# Queries that do not scale features: on the odd tables (nulls, repeated rows and keys)
+# they must still match their SQL. Scaling queries raise on null features there by design.
+ODD_CASES = [c for c in CASES if c[0].__module__ != "vantage.plans.valuation" or c[0] in (
+    valuation.asset_index_query, valuation.index_dropped_rows_query, valuation.asset_latest_stats_query,
+    valuation.delivery_quality_query)]
+ODD_CASES = [c for c in ODD_CASES if c[0] not in (features.scaled_stats_query, features.expanded_vectors_query)]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    if not (data_dir / "odd").exists():
+        pytest.skip("no odd tables next to the scale folders")
+    con = duckdb.connect()
+    for f in sorted((data_dir / "odd").glob("*.parquet")):
+        con.sql(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
+    return con
+
+
+@pytest.mark.parametrize("fn,sql", ODD_CASES, ids=[f.__name__ for f, _ in ODD_CASES])
+def test_query_matches_its_sql_on_odd_rows(spark, data_dir, odd_duck, fn, sql):
+    odd = data_dir / "odd"
+    got = _rows(tuple(r) for r in fn(spark, str(odd)).collect())
+    assert got == _rows(odd_duck.sql(sql).fetchall())
+
+
 def test_quartiles_lie_in_the_rank_window_or_as_close_as_ties_allow(spark, tables, duck):
     out = features.proposed_boundaries_query(spark, str(tables)).collect()
     assert len(out) == 9
