@@ -104,8 +104,16 @@ def test_puts_later_than_the_limit_are_dropped(spark, scratch):
          ("ch1.2024-01-15 12:00", "p", "order", "2", at(121))],
     ]
     write_batches(spark, folder, "channel_order_cells", batches)
-    out = os.path.join(scratch, "wm")
-    st = s.minute_orders_watermarked_stream(stream(spark, folder, "channel_order_cells"), 10)
-    s._run(st, f"{out}/log", f"{out}/ck", "append")
-    got = sorted((r.minute.strftime("%H:%M"), r.orders, r.puts) for r in s.read_log(spark, f"{out}/log", s.MINUTE_ORDERS_SCHEMA).collect())
-    assert got == [("10:00", 6, 2), ("11:00", 1, 1)]
+    one_file = os.path.join(scratch, "one")
+    write_batches(spark, one_file, "channel_order_cells", [[r for b in batches for r in b]])
+    for name, source, per_batch in (("four", folder, 1), ("one", one_file, None)):
+        out = os.path.join(scratch, name)
+        s.run_minute_orders(s.read_puts_stream(spark, os.path.join(source, "channel_order_cells"), files_per_batch=per_batch), out)
+        got = sorted((r.minute.strftime("%H:%M"), r.orders, r.puts) for r in s.read_minute_orders(spark, out).collect())
+        assert got == [("10:00", 6, 2), ("11:00", 1, 1)]
+
+
+def test_a_table_stored_as_a_folder_streams_like_a_file(spark, scratch):
+    rows = [(f"2024010{i}", "index", "pv", str(i), i) for i in range(1, 9)]
+    spark.createDataFrame(rows, CELLS).repartition(4).write.parquet(os.path.join(scratch, "visit_cells.parquet"))
+    assert s.stream_cell_latest_query(spark, scratch).count() == 8

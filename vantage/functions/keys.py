@@ -16,7 +16,7 @@ _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # Per-minute channel key: <channel>.<yyyy-MM-dd HH:mm>, split at the first dot.
-MINUTE_KEY = r"^([^.]+)\.([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+MINUTE_KEY = r"^([^.]+)\.([0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9])$"
 # Station key: <station>.<yyyy-MM-dd>d or <station>.<lane>.<yyyy-MM-dd>d.
 STATION_KEY = r"^([^.]+)\.(?:[^.]+\.)?([0-9]{4}-[0-9]{2}-[0-9]{2})d$"
 # Hourly period key: <site>.PERIOD_<yyyyMMddHH>, the tag in any ASCII case.

@@ -168,9 +168,9 @@ def feature_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
     ).select("r.*")
 
 
-def _scaled(x: Column, lo: Column, hi: Column, bad: Column, name: str) -> Column:
+def _scaled(x: Column, lo: Column, hi: Column, bad: Column) -> Column:
     value = F.when(hi == lo, F.lit(0.5)).otherwise((x - lo) / (hi - lo))
-    return F.when(bad > 0, F.raise_error(F.lit(f"null or NaN in feature {name}"))).otherwise(value)
+    return F.when(bad != "", F.raise_error(F.concat(F.lit("null or NaN in feature "), bad))).otherwise(value)
 
 
 def minmax_scale(
@@ -187,14 +187,13 @@ def minmax_scale(
     broadcast; per group it is joined back on the group keys and adaptive
     execution picks the join strategy from its actual size.
     """
-    aggs = []
+    aggs, bad = [], []
     for f in features:
         x = F.col(f).cast("double")
-        aggs += [
-            F.min(x).alias(f"_lo_{f}"),
-            F.max(x).alias(f"_hi_{f}"),
-            F.sum(F.when(x.isNull() | F.isnan(x), 1).otherwise(0)).alias(f"_bad_{f}"),
-        ]
+        aggs += [F.min(x).alias(f"_lo_{f}"), F.max(x).alias(f"_hi_{f}")]
+        bad.append(F.when(F.count_if(x.isNull() | F.isnan(x)) > 0, F.lit(f)))
+    # Every scaled column depends on this one, so a later projection cannot lose the check of the others.
+    aggs.append(F.concat_ws(", ", *bad).alias("_bad"))
     if by:
         fit = df.groupBy(*[F.col(k).alias(f"_by_{k}") for k in by]).agg(*aggs)
         cond = [df[k].eqNullSafe(fit[f"_by_{k}"]) for k in by]
@@ -207,7 +206,7 @@ def minmax_scale(
         if c in features:
             x = F.col(c).cast("double")
             out.append(
-                _scaled(x, F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(f"_bad_{c}"), c).alias(c)
+                _scaled(x, F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col("_bad")).alias(c)
             )
         else:
             out.append(F.col(c))

@@ -1,10 +1,9 @@
 """The parameter table: bucket boundaries and score weights stored as rows.
 
 Rows carry ``config_type`` (the setting's name), ``config_metric_min`` (a
-bucket's lower boundary) and ``config_metric_value`` (a weight). The table is
-small by nature; the helpers that turn it into literals read at most
-``MAX_PARAMETER_ROWS`` rows and refuse a larger table, so nothing unbounded
-reaches the driver.
+bucket's lower boundary) and ``config_metric_value`` (a weight). The helpers
+that turn them into literals gather and sort each requested kind in Spark and
+fetch one row per kind.
 """
 
 from __future__ import annotations
@@ -16,16 +15,6 @@ from pyspark.sql import functions as F
 
 from vantage.functions.buckets import sorted_boundaries
 
-MAX_PARAMETER_ROWS = 10_000
-
-
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_PARAMETER_ROWS + 1).collect()
-    if len(rows) > MAX_PARAMETER_ROWS:
-        raise ValueError(f"{what}: more than {MAX_PARAMETER_ROWS} parameter rows")
-    return rows
-
-
 def read_boundaries(
     params: DataFrame,
     kinds: Sequence[str],
@@ -37,14 +26,15 @@ def read_boundaries(
     Kinds are matched exactly. A kind with no rows, a null boundary or a
     repeated boundary is an error.
     """
-    rows = _bounded_collect(
-        params.where(F.col(type_col).isin(list(kinds))).select(type_col, value_col),
-        "boundaries",
+    values = F.col(value_col).cast("double")
+    rows = (
+        params.where(F.col(type_col).isin(list(kinds)))
+        .groupBy(F.col(type_col).alias("kind"))
+        .agg(F.sort_array(F.collect_list(values)).alias("sorted"), F.count_if(values.isNull()).alias("nulls"))
+        .collect()
     )
-    found: dict[str, list] = {k: [] for k in kinds}
-    for r in rows:
-        found[r[0]].append(r[1])
-    return {k: sorted_boundaries(v, k) for k, v in found.items()}
+    found = {r["kind"]: [None] * min(r["nulls"], 1) + r["sorted"] for r in rows}
+    return {k: sorted_boundaries(found.get(k, []), k) for k in kinds}
 
 
 def read_weights(
@@ -58,21 +48,18 @@ def read_weights(
     Each kind needs exactly one row with a non-null value; none or several is
     an error. Weights need not sum to one.
     """
-    rows = _bounded_collect(
-        params.where(F.col(type_col).isin(list(kinds)) & F.col(value_col).isNotNull()).select(
-            type_col, value_col
-        ),
-        "weights",
+    rows = (
+        params.where(F.col(type_col).isin(list(kinds)) & F.col(value_col).isNotNull())
+        .groupBy(F.col(type_col).alias("kind"))
+        .agg(F.count("*").alias("n"), F.max(value_col).alias("weight"))
+        .collect()
     )
-    found: dict[str, list] = {k: [] for k in kinds}
-    for r in rows:
-        found[r[0]].append(r[1])
-    out = {}
-    for k, v in found.items():
-        if len(v) != 1:
-            raise ValueError(f"weight {k!r} needs exactly one non-null row, found {len(v)}")
-        out[k] = float(v[0])
-    return out
+    found = {r["kind"]: r for r in rows}
+    for k in kinds:
+        if k not in found or found[k]["n"] != 1:
+            n = found[k]["n"] if k in found else 0
+            raise ValueError(f"weight {k!r} needs exactly one non-null row, found {n}")
+    return {k: float(found[k]["weight"]) for k in kinds}
 
 
 def config_boundaries(

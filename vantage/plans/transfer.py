@@ -35,8 +35,8 @@ def seasons_csv_roundtrip_query(spark: SparkSession, tables_dir: str) -> DataFra
     """Write the seasons as one headerless CSV part file and read it back with their schema."""
     seasons = read_table(spark, tables_dir, "league_seasons")
     path = work_path(spark, "csv_sink", "league_seasons")
-    files.write_csv(seasons, path, parts=1, header=False)
-    return files.read_csv(spark, path, header=False, schema=seasons.schema)
+    files.write_csv(seasons, path, parts=1, header=False, exact_text=True)
+    return files.read_csv(spark, path, header=False, schema=seasons.schema, exact_text=True)
 
 
 def corp_parquet_roundtrip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +47,17 @@ def corp_parquet_roundtrip_query(spark: SparkSession, tables_dir: str) -> DataFr
     return files.read_parquet(spark, path)
 
 
-def non_null_text_types(df: DataFrame, never_null: list[str], width: int = 4000) -> dict[str, str]:
-    """Database types for text columns known never to be null, so the database can compare them."""
-    return {c: f"VARCHAR({width})" for c, t in df.dtypes if t == "string" and c in never_null}
+def non_null_text_types(df: DataFrame, never_null: list[str], widest: int = 32_672) -> dict[str, str]:
+    """Database types for text columns known never to be null, so the database can compare them.
+
+    Columns are as wide as their longest text. Beyond ``widest``, the most a VARCHAR can
+    hold, a column keeps the database's type for long text.
+    """
+    names = [c for c, t in df.dtypes if t == "string" and c in never_null]
+    if not names:
+        return {}
+    widths = df.agg(*[F.max(F.length(c)).alias(c) for c in names]).first()
+    return {c: f"VARCHAR({max(widths[c] or 1, 100)})" for c in names if (widths[c] or 1) <= widest}
 
 
 def seasons_jdbc_roundtrip_query(

@@ -293,15 +293,24 @@ def asset_valuation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def asset_index_for_date_query(spark: SparkSession, tables_dir: str, day: str = "2024-02-15") -> DataFrame:
+def asset_index_for_date_query(
+    spark: SparkSession, tables_dir: str, day: str = "2024-02-15", target: str | None = None
+) -> DataFrame:
     """Index one business date and replace only that date's partition of the index folder."""
     stats = read_table(spark, tables_dir, "asset_stats_day")
     bounds = index_boundaries(read_table(spark, tables_dir, "eval_params"))
     result = asset_index_for_date(stats, bounds, day)
-    path = work_path(spark, "asset_index_by_date")
-    files.write_parquet(result, path, partition_by=["eval_date"], replace_partitions=True)
-    stored = files.read_parquet(spark, path).where(F.col("eval_date") == F.lit(day).cast("date"))
-    return stored.select(*result.columns)
+    return replace_date(result, target or work_path(spark, "asset_index_by_date"), day)
+
+
+def replace_date(index: DataFrame, target: str, day: str) -> DataFrame:
+    """Replace one date's folder of ``target`` with ``index`` and return the date's stored rows.
+
+    A date without rows gets an empty folder, so rows withdrawn since an earlier run go.
+    """
+    files.write_parquet(index.drop("eval_date"), f"{target}/eval_date={day}")
+    stored = index.sparkSession.read.schema(index.schema).parquet(target)
+    return stored.where(F.col("eval_date") == F.lit(day).cast("date")).select(*index.columns)
 
 
 def asset_latest_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:

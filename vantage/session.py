@@ -8,9 +8,7 @@ cluster has not.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,28 +42,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path for job output below the shared checkpoint folder.
 
-    The folder is stable within one application, so a rerun in the same
-    application finds the output and checkpoints of the earlier run.
-    """
-    app = spark.sparkContext.applicationId
-    return "/".join([checkpoint_root(spark), "vantage-work", app, *parts])
-
-
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path below the work folder (for one-off intermediate tables)."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
-
-    Used where a result is read several times (for example by an aggregate
-    and by the join that attaches it), so the source is computed once and a
-    lost executor does not force a recomputation from the raw input.
+    The folder is the same for every application that uses the checkpoint folder, so a
+    restarted stream finds its progress and a daily job finds the table it adds to.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    return "/".join([checkpoint_root(spark), "vantage-work", *parts])
 
 
 def ship_code_with_tasks() -> None:

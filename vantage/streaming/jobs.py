@@ -8,8 +8,8 @@
   hot channel spreads over many groups.
 * ``daily_kpi``: per-(day, key head) cell maps emit exact integer deltas of
   the day's order total; visit cells come from a streaming aggregation.
-* ``minute_orders_watermarked``: per-minute totals in append mode, emitted
-  once the watermark passes the minute; puts later than the limit drop.
+* ``minute_orders_watermarked``: per-minute totals of the puts that came in
+  time, shown once a put from after the minute's deadline has been seen.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 from vantage.functions.keys import (
@@ -45,7 +45,7 @@ from vantage.operators.cells import CELL_KEY, current_cells
 from vantage.plans.kpi import APP_CELL, ORDER_CELL, PV_CELL, calendar
 from vantage.session import ship_code_with_tasks, work_path
 from vantage.sources.tables import table_path
-from vantage.streaming.upsert_log import batch_writer, read_latest, read_log
+from vantage.streaming.upsert_log import batch_writer, is_folder, read_latest, read_log
 
 CELL_SCHEMA = StructType(
     [
@@ -59,23 +59,25 @@ CELL_SCHEMA = StructType(
 
 
 def read_puts_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files of ``folder`` matching ``file_glob`` as a stream of puts.
 
-    Files are taken in arrival order, ``files_per_batch`` per micro-batch;
-    the checkpoint records which files were consumed.
+    Files are taken in arrival order, all that are there or ``files_per_batch``
+    per micro-batch; the checkpoint records which files were consumed.
     """
-    return (
-        spark.readStream.schema(CELL_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(CELL_SCHEMA).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_puts_stream(spark, tables_dir, table_path("", table).lstrip("/"))
+    """The table's files as a stream, whether it is one file or a folder of part files."""
+    path = table_path(tables_dir, table)
+    if is_folder(spark, path):
+        return read_puts_stream(spark, path)
+    return read_puts_stream(spark, tables_dir, path.rpartition("/")[2])
 
 
 def _run(df: DataFrame, log_path: str, checkpoint: str, mode: str) -> None:
@@ -280,22 +282,23 @@ def read_daily_kpi(spark: SparkSession, out: str, first: str, last: str) -> Data
 MINUTE_ORDERS_SCHEMA = StructType(
     [
         StructField("channel", StringType()),
-        StructField("minute", TimestampType()),
+        StructField("minute", TimestampNTZType()),
         StructField("orders", LongType()),
         StructField("puts", LongType()),
     ]
 )
 
 
+NEWEST_PUT_SCHEMA = StructType([StructField("source", StringType()), StructField("version", LongType())])
+
+
 def minute_orders_watermarked_stream(puts: DataFrame, lateness_minutes: int = 10) -> DataFrame:
-    """Per channel and minute: the newest on-time count, emitted once the minute closes.
-
-    The event time is the minute written in the row key. A put is late when
-    its put time (the version, epoch milliseconds) falls more than
-    ``lateness_minutes`` after the end of its minute; late puts are dropped
-    row by row, so the result does not depend on how puts are batched. The
-    same limit is the watermark: a minute is emitted, and its state freed,
-    once the newest minute seen is that far past it.
+    """Per channel and minute: the newest on-time count and the number of different on-time puts.
+
+    A minute's deadline is its end plus ``lateness_minutes``. A put is late when its put
+    time (the version, epoch milliseconds) lies after the deadline; late puts are dropped
+    row by row. State is not dropped by the order in which files arrive, so the totals are
+    the same however the puts are batched; a minute keeps its few on-time puts.
     """
     parts = minute_key_parts("row_key")
     minute_ms = (
@@ -312,16 +315,41 @@ def minute_orders_watermarked_stream(puts: DataFrame, lateness_minutes: int = 10
         .select(parts["channel"].alias("channel"), minute_ms.alias("minute_ms"), "version", "value")
         .where(F.col("minute_ms").isNotNull())
         .where(F.col("version") <= F.col("minute_ms") + 60_000 + lateness_minutes * 60_000)
-        .withColumn("minute", F.timestamp_millis("minute_ms"))
     )
+    since_1970 = F.make_dt_interval(secs=(F.col("minute_ms") / 1000).cast("decimal(18,6)"))
+    in_time = F.collect_set(F.struct("version", "value"))
     return (
-        rows.withWatermark("minute", f"{lateness_minutes} minutes")
+        rows.withColumn("minute", F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
         .groupBy("channel", "minute")
-        .agg(F.max(F.struct("version", "value")).alias("newest"), F.count(F.lit(1)).alias("puts"))
-        .select("channel", "minute", F.col("newest.value").cast("bigint").alias("orders"), "puts")
+        .agg(in_time.alias("in_time"))
+        .select(
+            "channel",
+            "minute",
+            F.array_max("in_time")["value"].cast("bigint").alias("orders"),
+            F.size("in_time").cast("bigint").alias("puts"),
+        )
     )
 
 
+def newest_put_stream(puts: DataFrame) -> DataFrame:
+    """The newest put time seen so far, by which minutes are closed."""
+    return puts.groupBy(F.lit("puts").alias("source")).agg(F.max("version").alias("version"))
+
+
+def run_minute_orders(puts: DataFrame, out: str, lateness_minutes: int = 10) -> None:
+    _run(minute_orders_watermarked_stream(puts, lateness_minutes), f"{out}/minutes/log", f"{out}/minutes/checkpoint", "update")
+    _run(newest_put_stream(puts), f"{out}/newest/log", f"{out}/newest/checkpoint", "update")
+
+
+def read_minute_orders(spark: SparkSession, out: str, lateness_minutes: int = 10) -> DataFrame:
+    """The totals of all closed minutes: those with any put seen from after their deadline."""
+    minutes = read_latest(spark, f"{out}/minutes/log", MINUTE_ORDERS_SCHEMA, ["channel", "minute"])
+    newest = read_log(spark, f"{out}/newest/log", NEWEST_PUT_SCHEMA).agg(F.max("version").alias("newest"))
+    after = F.make_dt_interval(mins=F.lit(1 + lateness_minutes))
+    seen = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.col("newest") / 1000).cast("decimal(18,6)"))
+    return minutes.crossJoin(F.broadcast(newest)).where(F.col("minute") + after < seen).drop("newest")
+
+
 # ---- queries over a folder of tables ---------------------------------------------------
 
 
@@ -366,8 +394,7 @@ def stream_daily_kpi_query(
 
 
 def stream_minute_orders_watermarked_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the order puts and return the per-minute totals emitted so far."""
+    """Stream the order puts and return the totals of the minutes closed so far."""
     out = _out(spark, "minute_orders_watermarked", tables_dir)
-    stream = minute_orders_watermarked_stream(_table_stream(spark, tables_dir, "channel_order_cells"))
-    _run(stream, f"{out}/log", f"{out}/checkpoint", "append")
-    return read_log(spark, f"{out}/log", MINUTE_ORDERS_SCHEMA).drop("batch_id")
+    run_minute_orders(_table_stream(spark, tables_dir, "channel_order_cells"), out)
+    return read_minute_orders(spark, out)

@@ -31,6 +31,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system it lies."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty when nothing was logged yet."""
     full = StructType([*schema.fields, StructField("batch_id", LongType())])
