@@ -74,8 +74,11 @@ class LineRuns:
             self._place(merged(full), level + 1)
 
     def repeated(self) -> DataFrame:
-        """Keys that at least ``min_docs`` documents hold, with the last of these documents."""
-        return merged(self.runs()).where(F.col("docs") >= self.min_docs).select(*KEY, "last_doc")
+        """Keys that at least ``min_docs`` documents hold, with the last of these documents.
+
+        They are written out first: a join with them can then split the lines of a very common key.
+        """
+        return saved(merged(self.runs()).where(F.col("docs") >= self.min_docs).select(*KEY, "last_doc"), "repeated")
 
 
 def drop_repeated_lines(
