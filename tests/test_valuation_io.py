@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from vantage.operators.features import minmax_scale
 from vantage.operators.params import config_scalar, read_boundaries, read_weights
-from vantage.plans import jobs, transfer
+from vantage.plans import jobs, transfer, valuation
 from vantage.plans.pipeline import Pipeline
 from vantage.plans.valuation import SCORE_FEATURES, asset_scores, value_scores
 from vantage.sources import catalog, files, jdbc
@@ -149,3 +150,54 @@ def test_run_job_uses_the_record_stores(spark, scratch):
     for bad in (2, 3, 99):
         with pytest.raises((ValueError, KeyError)):
             jobs.run_job(recs, bad, stores)
+
+
+def test_more_boundaries_than_any_screen_shows(spark):
+    params = spark.range(10_001).selectExpr("'relevance' as config_type", "int(id) as config_metric_min")
+    assert read_boundaries(params, ["relevance"])["relevance"] == [float(i) for i in range(10_001)]
+
+
+def test_a_failed_write_leaves_the_table_whole(spark, scratch):
+    db = "db_" + os.path.basename(scratch).replace("-", "_")
+    catalog.ensure_database(spark, db, os.path.join(scratch, "warehouse"))
+    catalog.write_table(spark.range(0, 10), f"{db}.t")
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.write_table(spark.range(5).selectExpr("if(id = 4, raise_error('made to fail'), id) as id"), f"{db}.t")
+    assert spark.table(f"{db}.t").count() == 10
+    with pytest.raises(ValueError, match="refusing"):
+        catalog.write_table(spark.table(f"`{db}`.T"), f"{db.upper()}.t")
+
+
+def test_a_withdrawn_date_leaves_the_index(spark, scratch):
+    index = spark.sql("select 1L as id, date'2024-01-01' as eval_date")
+    target = os.path.join(scratch, "index")
+    assert valuation.replace_date(index.limit(0), target, "2024-01-01").count() == 0
+    assert valuation.replace_date(index, target, "2024-01-01").count() == 1
+    assert valuation.replace_date(index.selectExpr("id", "date'2024-01-02' as eval_date"), target, "2024-01-02").count() == 1
+    assert valuation.replace_date(index.limit(0), target, "2024-01-01").count() == 0
+    assert spark.read.schema(index.schema).parquet(target).count() == 1
+
+
+def test_a_null_in_any_feature_stops_every_score(spark):
+    row = {f: 1.0 for f in valuation.SCORE_FEATURES}
+    for feature in valuation.SCORE_FEATURES:
+        names = ", ".join(f"double({'null' if f == feature else v}) as {f}" for f, v in row.items())
+        scaled = minmax_scale(spark.sql(f"select {names}"), valuation.SCORE_FEATURES)
+        for used in ("cost_index", "accuracy_index"):
+            with pytest.raises(Exception, match=f"feature {feature}"):
+                scaled.select(used).collect()
+
+
+def test_text_survives_csv_to_the_letter(spark, scratch):
+    texts = [" edge ", "", None, 'say "hi"', "two\nlines", "a,b", "back\\slash"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    files.write_csv(df, os.path.join(scratch, "csv"), exact_text=True)
+    back = files.read_csv(spark, os.path.join(scratch, "csv"), header=False, schema=df.schema, exact_text=True)
+    assert [r.text for r in back.orderBy("id").collect()] == texts
+
+
+def test_equal_scores_share_a_rank(spark):
+    rows = [(i, "2024-01-01", None, s, 0.0, -s) for i, s in enumerate([3.0, 1.0, 3.0, 2.0])]
+    scores = spark.createDataFrame(rows, "asset_global_id long, eval_date string, asset_name string, bvi_index double, cvi_index double, ivi_index double")
+    got = {r.asset_global_id: (r.bvi_rank, r.cvi_rank, r.ivi_rank) for r in valuation.value_ranking(scores).collect()}
+    assert got == {0: (1, 1, 3), 1: (4, 1, 1), 2: (1, 1, 3), 3: (3, 1, 2)}

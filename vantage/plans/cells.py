@@ -9,11 +9,14 @@ from vantage.functions.keys import contains_ignore_case, key_head, key_rest
 from vantage.operators.cells import (
     cell_scan,
     cell_upsert,
+    create_cell_table,
     current_cells,
+    drop_cell_table,
     rows_to_cells,
     rowkey_contains,
     rowkey_equal,
 )
+from vantage.plans.transfer import work_database
 from vantage.sources.tables import read_table
 
 CELL_TABLES = ("channel_order_cells", "visit_cells", "station_cells")
@@ -173,3 +176,20 @@ SELECT row_key, CAST(value AS BIGINT) AS orders FROM {_current_sql('channel_orde
 WHERE family = 'p' AND qualifier = 'order'
   AND contains(translate(row_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'chapp.')
 """
+
+
+def cell_table_setup_query(spark: SparkSession, tables_dir: str, job_id: int = 2) -> DataFrame:
+    """Drop, create and drop the cell table a job record names, showing the catalog after each action."""
+    jobs = read_table(spark, tables_dir, "etl_jobs")
+    name = jobs.where(F.col("job_id") == job_id).select("target_name").first()[0]
+    table = f"{work_database(spark)}.`{name}`"
+    seen = []
+    for step, action in enumerate(("drop", "create", "drop"), 1):
+        if action == "create":
+            create_cell_table(spark, table)
+        else:
+            drop_cell_table(spark, table)
+        there = spark.catalog.tableExists(table)
+        columns = ", ".join(f"{c} {t.upper()}" for c, t in spark.table(table).dtypes) if there else None
+        seen.append((step, action, name, there, columns, spark.table(table).count() if there else None))
+    return spark.createDataFrame(seen, "step int, action string, table_name string, in_catalog boolean, columns string, rows long")

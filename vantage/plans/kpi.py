@@ -26,6 +26,7 @@ from vantage.functions.keys import (
     day_blank_fragments,
     key_head,
     minute_key_fields,
+    minute_key_parts,
     parse_date,
     period_key_fields,
     period_key_parts,
@@ -500,3 +501,52 @@ p AS (SELECT CAST(try_strptime(regexp_extract(row_key, '{_PERIOD_RE}', 2), '%Y%m
 SELECT coalesce(d.day, p.day) AS day, d.daily_pv, p.period_pv, d.daily_pv - p.period_pv AS gap
 FROM d FULL JOIN p ON d.day = p.day
 """
+
+
+def daily_orders_restatement(puts: DataFrame) -> DataFrame:
+    """Each day's order total as known at the day's end, and as it stands today.
+
+    A cell's value is that of its newest put. At the close only puts made before the next
+    midnight (UTC) count; a day with no such put has a null total at close.
+    ``restated_cells`` counts the cells whose value has changed or appeared since.
+    """
+    parts = minute_key_parts("row_key")
+    closes = (F.unix_date(parts["day"]).cast("bigint") + 1) * 86_400_000
+    newest = F.struct("version", "value")
+    cells = (
+        puts.where((F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]) & F.col("row_key").rlike(MINUTE_KEY))
+        .select("row_key", parts["day"].alias("day"), "version", "value", closes.alias("closes"))
+        .where(F.col("day").isNotNull())
+        .groupBy("row_key", "day")
+        .agg(
+            F.max(F.when(F.col("version") < F.col("closes"), newest))["value"].cast("bigint").alias("at_close"),
+            F.max(newest)["value"].cast("bigint").alias("final"),
+        )
+    )
+    return cells.groupBy("day").agg(
+        F.sum("at_close").alias("orders_at_close"),
+        F.sum("final").alias("orders_final"),
+        F.count_if(~F.col("at_close").eqNullSafe(F.col("final"))).alias("restated_cells"),
+    )
+
+
+def daily_orders_restatement_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late and corrected counts moved each day's order total."""
+    return daily_orders_restatement(read_table(spark, tables_dir, "channel_order_cells"))
+
+
+DAILY_ORDERS_RESTATEMENT_SQL = r"""
+WITH puts AS (
+  SELECT DISTINCT row_key, version, value, try_cast(regexp_extract(row_key, '\.(.{10}) ', 1) AS DATE) AS day
+  FROM channel_order_cells
+  WHERE family = 'p' AND qualifier = 'order'
+    AND regexp_matches(row_key, '^[^.]+\.[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]$')),
+cells AS (
+  SELECT row_key, day,
+    arg_max(CAST(value AS BIGINT), (version, value)) AS final,
+    arg_max(CAST(value AS BIGINT), (version, value)) FILTER (version < epoch_ms(day + 1)) AS at_close
+  FROM puts WHERE day IS NOT NULL GROUP BY ALL)
+SELECT day, CAST(sum(at_close) AS BIGINT) AS orders_at_close, CAST(sum(final) AS BIGINT) AS orders_final,
+  count(*) FILTER (at_close IS DISTINCT FROM final) AS restated_cells
+FROM cells GROUP BY day
+"""

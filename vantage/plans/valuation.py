@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.operators.features import MEAN, NUMBER, bucket_column, minmax_scale
@@ -313,6 +313,32 @@ def replace_date(index: DataFrame, target: str, day: str) -> DataFrame:
     return stored.where(F.col("eval_date") == F.lit(day).cast("date")).select(*index.columns)
 
 
+def value_ranking(scores: DataFrame) -> DataFrame:
+    """Rank the assets of every date by each score, the highest first; equal scores share a rank.
+
+    Scores are compared after rounding to nine decimals. Ranks come from the number of
+    assets per distinct score, so equal scores are counted before anything is sorted.
+    """
+    out = scores.select("asset_global_id", "eval_date", "asset_name", "bvi_index", "cvi_index", "ivi_index")
+    for score in ("bvi", "cvi", "ivi"):
+        value = F.round(F.col(f"{score}_index"), 9)
+        higher = Window.partitionBy("eval_date").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = (
+            out.groupBy("eval_date", value.alias("value"))
+            .agg(F.count("*").alias("n"))
+            .select("eval_date", "value", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias(f"{score}_rank"))
+        )
+        out = out.withColumn("value", value).join(ranks, ["eval_date", "value"]).drop("value")
+    return out.select(*scores.select("asset_global_id", "eval_date", "asset_name", "bvi_index", "cvi_index", "ivi_index").columns, "bvi_rank", "cvi_rank", "ivi_rank")
+
+
+def value_ranking_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which assets are worth most on each date, by the latest delivery of their statistics."""
+    params = read_table(spark, tables_dir, "eval_params")
+    index = asset_index(asset_latest_stats_query(spark, tables_dir), index_boundaries(params))
+    return value_ranking(asset_scores(index, read_weights(params, WEIGHT_KINDS)))
+
+
 def asset_latest_stats_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One statistics row per asset and day: the latest delivery."""
     stats = read_table(spark, tables_dir, "asset_stats_day")
