@@ -200,19 +200,21 @@ def _other_orders(pairs: DataFrame, sets: DataFrame, percent: int, frequent, cla
                 text = np.repeat(np.arange(len(n)), n)
                 order = _ordered(tokens, text, frequent, classes, factor)
                 place = np.arange(len(tokens)) - first[text]
-                keep = place < _prefix_length(n, percent)[text]
-                node = batch.column("node").to_numpy()
-                yield pa.record_batch({"node": node[text][keep], "token": tokens[order][keep].view(np.int64)})
+                length = np.where(n > 0, _prefix_length(n, percent), 0)
+                chosen = tokens[order][place < length[text]].view(np.int64)
+                ends = np.r_[0, np.cumsum(length)].astype(np.int32)
+                prefix = pa.ListArray.from_arrays(pa.array(ends), pa.array(chosen))
+                yield pa.record_batch({"node": batch.column("node"), "prefix": prefix})
 
         return scan
 
     for factor in ORDERS[1:]:
-        prefix = sets.mapInArrow(prefixes(factor), "node long, token long")
+        prefix = sets.mapInArrow(prefixes(factor), "node long, prefix array<long>")
         pairs = (
-            pairs.join(prefix.withColumnRenamed("node", "a"), "a")
-            .join(prefix.withColumnRenamed("node", "b"), ["b", "token"])
+            pairs.join(prefix.select(F.col("node").alias("a"), F.col("prefix").alias("x")), "a")
+            .join(prefix.select(F.col("node").alias("b"), F.col("prefix").alias("y")), "b")
+            .where(F.arrays_overlap("x", "y"))
             .select("a", "b")
-            .distinct()
         )
     return pairs
 
