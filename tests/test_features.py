@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vantage.functions.buckets import bucket_number, sorted_boundaries
 from vantage.operators.features import (
     bucket_column,
+    bucket_columns,
     bucket_histogram,
     bucket_index,
     bucket_smooth,
@@ -66,6 +67,22 @@ def test_chained_nulls_count_in_earlier_means(spark):
     assert [(r.a_m, r.b_m) for r in out] == [(3.0, 2.0)]
 
 
+def test_buckets_of_several_columns_equal_one_after_another(spark, scratch):
+    x = lambda k: F.when(F.col("id") % k != 0, (F.col("id") * k) % 101).cast("double")
+    spark.range(300).select("id", x(7).alias("a"), x(5).alias("b"), x(11).alias("c")).write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    steps = [([20, 60], "a", "a_mean", "mean"), ([200], "c", "c_number", "number"), ([5, 50, 90], "b", "b_mean", "mean")]
+    want = df
+    for step in steps:
+        want = bucket_column(want, *step)
+    got = bucket_columns(df, steps)
+    assert got.columns == want.columns
+    for g, w in zip(got.orderBy("id").collect(), want.orderBy("id").collect(), strict=True):
+        assert list(g) == pytest.approx(list(w))
+    # One scan for all means, one for the rows.
+    assert got._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+
 @pytest.mark.parametrize(
     "bounds", [[], [10.0, 10.0], [1.0, None], [float("nan")]], ids=["empty", "repeat", "null", "nan"]
 )

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from vantage.plans import cells, features, kpi, transfer, valuation
+from vantage.plans import cells, features, kpi, score_history, transfer, valuation
 from vantage.streaming import jobs as streams
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (valuation.asset_index_query, valuation.ASSET_INDEX_SQL),
     (valuation.asset_scores_query, valuation.ASSET_SCORES_SQL),
     (valuation.asset_scores_per_date_query, valuation.ASSET_SCORES_PER_DATE_SQL),
+    (score_history.score_history_query, score_history.SCORE_HISTORY_SQL),
     (valuation.index_dropped_rows_query, valuation.INDEX_DROPPED_ROWS_SQL),
     (valuation.asset_latest_stats_query, valuation.ASSET_LATEST_STATS_SQL),
     (valuation.asset_index_for_date_query, valuation.ASSET_INDEX_FOR_DATE_SQL),
@@ -94,7 +95,8 @@ def test_query_matches_its_sql(spark, tables, duck, fn, sql):
 ODD_CASES = [c for c in CASES if c[0].__module__ != "vantage.plans.valuation" or c[0] in (
     valuation.asset_index_query, valuation.index_dropped_rows_query, valuation.asset_latest_stats_query,
     valuation.delivery_quality_query)]
-ODD_CASES = [c for c in ODD_CASES if c[0] not in (features.scaled_stats_query, features.expanded_vectors_query)]
+ODD_CASES = [c for c in ODD_CASES if c[0] not in (
+    features.scaled_stats_query, features.expanded_vectors_query, score_history.score_history_query)]
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vantage.operators.features import minmax_scale
 from vantage.operators.params import config_scalar, read_boundaries, read_weights
-from vantage.plans import jobs, transfer, valuation
+from vantage.plans import jobs, score_history, transfer, valuation
 from vantage.plans.pipeline import Pipeline
 from vantage.plans.valuation import SCORE_FEATURES, asset_scores, value_scores
 from vantage.sources import catalog, files, jdbc
@@ -152,6 +152,46 @@ def test_run_job_uses_the_record_stores(spark, scratch):
             jobs.run_job(recs, bad, stores)
 
 
+def test_all_jobs_run_after_the_jobs_they_need(spark, scratch):
+    files.write_parquet(spark.range(0, 4), os.path.join(scratch, "a"))
+    files.write_parquet(spark.range(0, 9), os.path.join(scratch, "e"))
+    recs = spark.createDataFrame(
+        [
+            (1, "season_export", "b", "parquet", "c", "parquet", None),
+            (2, "season_export", "a", "parquet", "b", "Parquet", None),
+            (3, "season_export", "missing", "parquet", "d", "parquet", None),
+            (4, "season_export", "d", "parquet", "e", "parquet", None),
+            (5, "season_export", "a", "kafka", "a", "parquet", None),
+            (6, "season_export", "x", "parquet", "y", "parquet", None),
+            (7, "season_export", "y", "parquet", "x", "parquet", None),
+        ],
+        JOBS,
+    )
+    stores = jobs.Stores(spark, base_path=scratch)
+    for _ in range(2):
+        got = {r.job_id: (r.status, r.rows_written) for r in jobs.run_all_jobs(recs, stores).collect()}
+        failed = ("failed", None)
+        assert got == {1: ("done", 4), 2: ("done", 4), 3: failed, 4: failed, 5: ("refused", None), 6: failed, 7: failed}
+    assert stores.read("parquet", "e").count() == 9
+
+
+def test_a_new_date_leaves_earlier_scores_as_they_are(spark, scratch):
+    def index(day, *values):
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "asset_global_id long, v double")
+        return rows.select("asset_global_id", F.lit(day).cast("date").alias("eval_date"), F.lit("a").alias("asset_name"), *[F.col("v").alias(f) for f in SCORE_FEATURES])
+
+    weights = {"bvi_weight": 1.0, "cvi_weight": 1.0, "ivi_weight": 1.0}
+    add = lambda rows: {(str(r.eval_date), r.asset_global_id): r.cost_index for r in score_history.add_scores(rows, weights, f"{scratch}/history").collect()}
+    first = {("2024-01-01", 0): 0.0, ("2024-01-01", 1): 1.0}
+    assert add(index("2024-01-01", 0.0, 10.0)) == first
+    both = first | {("2024-01-02", 0): 0.25, ("2024-01-02", 1): 1.0}
+    assert add(index("2024-01-02", 5.0, 20.0)) == both
+    assert add(index("2024-01-01", 0.0, 10.0)) == both
+    with pytest.raises(Exception, match="null or NaN"):
+        add(index("2024-01-03", 1.0, None))
+    assert add(index("2024-01-02", 5.0, 20.0)) == both
+
+
 def test_more_boundaries_than_any_screen_shows(spark):
     params = spark.range(10_001).selectExpr("'relevance' as config_type", "int(id) as config_metric_min")
     assert read_boundaries(params, ["relevance"])["relevance"] == [float(i) for i in range(10_001)]

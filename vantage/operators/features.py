@@ -105,6 +105,42 @@ def bucket_column(
     raise ValueError(f"unknown bucketing mode {mode!r}; use 'mean' or 'number'")
 
 
+def bucket_columns(
+    df: DataFrame, steps: Sequence[tuple[Sequence[float], str, str, str]]
+) -> DataFrame:
+    """Bucket several columns; the result equals one ``bucket_column`` call after another.
+
+    Each step is ``(boundaries, input_col, output_col, mode)``, and its input is a
+    column of ``df``. A step's means count the rows whose input is non-null in this
+    step and all earlier ones, so one scan gives the means of every step. They reach
+    the rows as a single broadcast row that holds an array with one entry per bucket.
+    """
+    kept, parts, outputs, longest = F.lit(True), [], [], 0
+    for boundaries, input_col, output_col, mode in steps:
+        bounds, value = sorted_boundaries(boundaries), F.col(input_col)
+        kept = kept & value.isNotNull()
+        bucket = bucket_number(value, bounds)
+        if mode == MEAN:
+            name = f"mean_{len(parts)}"
+            parts.append(F.when(kept, F.struct(F.lit(name).alias("step"), bucket.cast("int").alias("bucket"), value.cast("double").alias("value"))))
+            outputs.append(F.get("_means", bucket.cast("int"))[name].alias(output_col))
+            longest = max(longest, len(bounds))
+        elif mode == NUMBER:
+            outputs.append(bucket.alias(output_col))
+        else:
+            raise ValueError(f"unknown bucketing mode {mode!r}; use 'mean' or 'number'")
+    rows = df.where(kept)
+    if parts:
+        values = df.select(F.explode(F.array(*parts)).alias("s")).select("s.*").where(F.col("bucket").isNotNull())
+        # A row for every bucket, so that a bucket's number is its place in the array.
+        buckets = df.sparkSession.range(longest + 1).selectExpr("string(null) step", "int(id) bucket", "double(null) value")
+        means = [F.avg(F.when(F.col("step") == f"mean_{i}", F.col("value"))).alias(f"mean_{i}") for i in range(len(parts))]
+        table = values.union(buckets).groupBy("bucket").agg(*means)
+        rows = rows.crossJoin(F.broadcast(table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("_means"))))
+    inputs = {input_col for _, input_col, _, _ in steps}
+    return rows.select(*[c for c in df.columns if c not in inputs], *outputs)
+
+
 def bucket_histogram(
     df: DataFrame, pairs: Sequence[tuple[str, Sequence[float]]]
 ) -> DataFrame:
@@ -168,9 +204,27 @@ def feature_ranges(df: DataFrame, features: Sequence[str]) -> DataFrame:
     ).select("r.*")
 
 
-def _scaled(x: Column, lo: Column, hi: Column, bad: Column) -> Column:
-    value = F.when(hi == lo, F.lit(0.5)).otherwise((x - lo) / (hi - lo))
-    return F.when(bad != "", F.raise_error(F.concat(F.lit("null or NaN in feature "), bad))).otherwise(value)
+def range_columns(features: Sequence[str]) -> list[Column]:
+    """Aggregates that hold what scaling needs: each feature's minimum and maximum, and which features are unusable."""
+    aggs, bad = [], []
+    for f in features:
+        x = F.col(f).cast("double")
+        aggs += [F.min(x).alias(f"_lo_{f}"), F.max(x).alias(f"_hi_{f}")]
+        bad.append(F.when(F.count_if(x.isNull() | F.isnan(x)) > 0, F.lit(f)))
+    # Every scaled column depends on this one, so a later projection cannot lose the check of the others.
+    return [*aggs, F.concat_ws(", ", *bad).alias("_bad")]
+
+
+def reject_bad(value: Column) -> Column:
+    """``value``, or an error when the ranges beside it met a null or NaN."""
+    return F.when(F.col("_bad") != "", F.raise_error(F.concat(F.lit("null or NaN in feature "), F.col("_bad")))).otherwise(value)
+
+
+def scaled(feature: str) -> Column:
+    """A feature rescaled by the ranges beside it."""
+    lo, hi = F.col(f"_lo_{feature}"), F.col(f"_hi_{feature}")
+    value = F.when(hi == lo, F.lit(0.5)).otherwise((F.col(feature).cast("double") - lo) / (hi - lo))
+    return reject_bad(value).alias(feature)
 
 
 def minmax_scale(
@@ -187,30 +241,14 @@ def minmax_scale(
     broadcast; per group it is joined back on the group keys and adaptive
     execution picks the join strategy from its actual size.
     """
-    aggs, bad = [], []
-    for f in features:
-        x = F.col(f).cast("double")
-        aggs += [F.min(x).alias(f"_lo_{f}"), F.max(x).alias(f"_hi_{f}")]
-        bad.append(F.when(F.count_if(x.isNull() | F.isnan(x)) > 0, F.lit(f)))
-    # Every scaled column depends on this one, so a later projection cannot lose the check of the others.
-    aggs.append(F.concat_ws(", ", *bad).alias("_bad"))
+    aggs = range_columns(features)
     if by:
         fit = df.groupBy(*[F.col(k).alias(f"_by_{k}") for k in by]).agg(*aggs)
         cond = [df[k].eqNullSafe(fit[f"_by_{k}"]) for k in by]
         joined = df.join(fit, cond, "inner")
     else:
-        fit = df.agg(*aggs)
-        joined = df.crossJoin(F.broadcast(fit))
-    out = []
-    for c in df.columns:
-        if c in features:
-            x = F.col(c).cast("double")
-            out.append(
-                _scaled(x, F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col("_bad")).alias(c)
-            )
-        else:
-            out.append(F.col(c))
-    return joined.select(*out)
+        joined = df.crossJoin(F.broadcast(df.agg(*aggs)))
+    return joined.select(*[scaled(c) if c in features else F.col(c) for c in df.columns])
 
 
 def feature_array(features: Sequence[str]) -> Column:

@@ -262,17 +262,17 @@ def visit_reconcile(puts: DataFrame) -> DataFrame:
         )
         .select("row_key", F.col("pv").cast("bigint").alias("pv"))
     )
-    daily = pv.select(daily_key_day("row_key").alias("day"), F.col("pv").alias("daily_pv")).where(
-        F.col("day").isNotNull()
-    )
-    period = (
-        pv.select(period_key_parts("row_key")["day"].alias("day"), "pv")
+    daily, period = daily_key_day("row_key"), period_key_parts("row_key")["day"]
+    # A key is either a day or a period of a day, so one aggregate serves both sides.
+    return (
+        pv.select(F.coalesce(daily, period).alias("day"), daily.isNotNull().alias("whole_day"), "pv")
         .where(F.col("day").isNotNull())
         .groupBy("day")
-        .agg(F.sum("pv").alias("period_pv"))
-    )
-    return daily.join(period, "day", "full").select(
-        "day", "daily_pv", "period_pv", (F.col("daily_pv") - F.col("period_pv")).alias("gap")
+        .agg(
+            F.max(F.when(F.col("whole_day"), F.col("pv"))).alias("daily_pv"),
+            F.sum(F.when(~F.col("whole_day"), F.col("pv"))).alias("period_pv"),
+        )
+        .withColumn("gap", F.col("daily_pv") - F.col("period_pv"))
     )
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vantage.operators.features import MEAN, NUMBER, bucket_column, minmax_scale
+from vantage.operators.features import MEAN, NUMBER, bucket_columns, minmax_scale
 from vantage.operators.params import read_boundaries, read_weights
 from vantage.plans.transfer import work_database
 from vantage.session import work_path
@@ -82,11 +82,10 @@ def asset_index(
 
     Each step drops rows whose input is null and runs over the rows left by
     the previous one, so a row dropped later still counts in earlier means.
-    Exact repeats and re-deliveries are kept.
+    Exact repeats and re-deliveries are kept. The statistics are read twice:
+    once for all means, once for the rows.
     """
-    out = stats
-    for step in steps:
-        out = bucket_column(out, boundaries[step.kind], step.input_col, step.output_col, step.mode)
+    out = bucket_columns(stats, [(boundaries[s.kind], s.input_col, s.output_col, s.mode) for s in steps])
     return rename_columns(out, renames)
 
 
@@ -142,7 +141,11 @@ def asset_scores(index: DataFrame, weights: dict[str, float], per_date: bool = F
     unchanged. A null or NaN feature raises an error; no rows gives no rows.
     """
     base = index.select("asset_global_id", "eval_date", "asset_name", *SCORE_FEATURES)
-    scaled = minmax_scale(base, SCORE_FEATURES, by=("eval_date",) if per_date else ())
+    return with_scores(minmax_scale(base, SCORE_FEATURES, by=("eval_date",) if per_date else ()), weights)
+
+
+def with_scores(scaled: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Add the three scores to rescaled indices."""
     scores = value_scores(weights)
     return scaled.select(
         "asset_global_id",
