@@ -121,14 +121,19 @@ _CELLS_STATE = StructType(
 
 
 def _merge_cells(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """Current cells of a group: its stored cells merged with the batch's puts."""
-    parts = [pdf[["row_key", "qualifier", "version", "value"]] for pdf in pdfs]
+    """Current cells of a group: its stored cells merged with the batch's puts.
+
+    Each chunk of puts is merged as it arrives, so memory holds the group's cells and
+    one chunk, however often the cells were written.
+    """
+    current = pd.DataFrame(columns=["row_key", "qualifier", "version", "value"])
     if state.exists:
-        keys, quals, versions, vals = state.get
-        parts.append(pd.DataFrame({"row_key": keys, "qualifier": quals, "version": versions, "value": vals}))
-    frame = pd.concat(parts, ignore_index=True)
-    frame = frame.sort_values(["row_key", "qualifier", "version", "value"], kind="stable")
-    current = frame.drop_duplicates(["row_key", "qualifier"], keep="last")
+        current = pd.DataFrame(dict(zip(current.columns, state.get, strict=True)))
+    for pdf in pdfs:
+        frame = pdf[list(current.columns)]
+        frame = pd.concat([current, frame], ignore_index=True) if len(current) else frame
+        frame = frame.sort_values(["row_key", "qualifier", "version", "value"], kind="stable")
+        current = frame.drop_duplicates(["row_key", "qualifier"], keep="last")
     state.update(
         (
             current["row_key"].tolist(),
