@@ -85,7 +85,7 @@ def find_personal_data(
     where ``kind`` indexes ``KINDS``, and for ``terms`` also whether the word is to be
     removed (or only generalised). A word counts as revealing if it stands within ``words``
     words of the entity in at least ``min_contexts`` different surroundings (copies of one
-    passage count once) and its disclosure reaches ``generalise``; from ``remove`` on it is
+    passage count once) and its disclosure, counted in texts, reaches ``generalise``; from ``remove`` on it is
     removed. Null and empty texts have no findings. Repeated rows and rows with a null id
     get their own result; other columns are ignored.
     """
@@ -94,32 +94,44 @@ def find_personal_data(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                spans, near = [], []
+                spans, near, beside = [], [], []
                 for text in part.column("text").to_pylist():
                     found = entities(text or "")
                     spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
                     around = [
                         " ".join(_WORD.findall(text, max(0, a - 40), a)[-2:] + _WORD.findall(text, b, b + 40)[:2]) for _, a, b in found
                     ]
-                    near.append(
-                        [
-                            {"entity": text[found[i][1] : found[i][2]], "around": around[i], "word": text[a:b], "start": a, "end": b}
-                            for i, a, b in _neighbours(text, found, words)
-                        ]
-                        if found
-                        else []
-                    )
+                    # An entry without a word stands for the entity itself, once per text.
+                    rows = [{"kind": k, "entity": e} for k, e in dict.fromkeys((k, text[a:b]) for k, a, b in found)]
+                    met = set()
+                    for i, a, b in _neighbours(text, found, words) if found else []:
+                        kind, entity, word = found[i][0], text[found[i][1] : found[i][2]], text[a:b].encode().lower()
+                        row = {"kind": kind, "entity": entity, "around": around[i], "key": len(beside), "start": a, "end": b}
+                        rows.append(row | {"new": (entity, word) not in met})
+                        met.add((entity, word))
+                        beside.append(word.decode())
+                    near.append(rows)
+                keys = word_keys(pa.array(beside, pa.string())).tolist()
+                for row in (r for rows in near for r in rows if "key" in r):
+                    row["key"] = keys[row["key"]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(doc_id), part.column("mark"), pa.array(spans, found_type), pa.array(near, near_type)],
                     ["doc_id", "mark", "found", "near"],
                 )
 
+    def word_keys(beside: pa.Array) -> np.ndarray:
+        data, offsets = text_bytes(beside)
+        return run_hashes(runs_of(lower_ascii(data), offsets)).view(np.int64)
+
     found_type = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
     near_type = pa.list_(
-        pa.struct([("entity", pa.string()), ("around", pa.string()), ("word", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+        pa.struct(
+            [("kind", pa.int32()), ("entity", pa.string()), ("around", pa.string()), ("key", pa.int64())]
+            + [("start", pa.int64()), ("end", pa.int64()), ("new", pa.bool_())]
+        )
     )
     kind = docs.schema[doc_id].dataType.simpleString()
-    near = "array<struct<entity: string, around: string, word: string, start: bigint, end: bigint>>"
+    near = "array<struct<kind: int, entity: string, around: string, key: bigint, start: bigint, end: bigint, new: boolean>>"
     scanned = saved(
         docs.select(doc_id, F.xxhash64("text").alias("mark"), "text").mapInArrow(
             scan, f"doc_id {kind}, mark long, found {SPANS}, near {near}"
@@ -150,32 +162,27 @@ def find_personal_data(
         if held:
             yield report()
 
-    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column("word"))
-            runs = runs_of(lower_ascii(data), offsets)
-            yield pa.record_batch({"entity": batch.column("entity"), "word": batch.column("word"), "n_both": batch.column("n_both"), "key": run_hashes(runs).view(np.int64)})
-
-    contexts = scanned.where(F.size("near") > 0).select("doc_id", "mark", F.inline("near"))
-    both = contexts.groupBy("entity", "word").agg(F.count_distinct("around").alias("n_both")).where(F.col("n_both") >= min_contexts)
-    both = saved(both.mapInArrow(key, "entity string, word string, n_both long, key long"), "co-occurrence")
-    alone = contexts.join(both.select("entity").distinct(), "entity", "left_semi")
-    alone = alone.groupBy("entity").agg(F.count_distinct("around").alias("n_entity"))
+    # Entities, words and pairs are all counted in texts, so that copies of a text weigh the same in each.
+    listed = scanned.where(F.size("near") > 0).select("doc_id", "mark", F.inline("near"))
+    contexts = listed.where("key is not null")
+    both = contexts.groupBy("kind", "entity", "key").agg(F.count_distinct("around").alias("contexts"), F.count_if("new").alias("n_both"))
+    both = saved(both.where(F.col("contexts") >= min_contexts), "co-occurrence")
+    alone = listed.where("key is null").groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
     counts = docs.select("text").mapInArrow(count, "key long, n long")
     counts = counts.join(F.broadcast(both.select("key").distinct()), "key", "left_semi") if both.count() < 100_000 else counts
     counts = counts.groupBy("key").agg(F.sum("n").alias("n_word"))
     total = F.lit(float(max(scanned.count(), 2)))
     carried = F.log(total / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_word", "n_both")))
+    missing = F.log(F.greatest("n_word", "n_both") / F.col("n_both"))
     revealing = (
-        both.join(alone, "entity")
+        both.join(alone, ["kind", "entity"])
         .join(counts, "key")
-        .withColumn("disclosure", shared / carried)
+        .withColumn("disclosure", 1 - missing / F.nullif(carried, F.lit(0.0)))  # an entity of every text carries nothing
         .where(F.col("disclosure") >= generalise)
-        .select("entity", "word", (F.col("disclosure") >= remove).alias("remove"))
+        .select("kind", "entity", "key", (F.col("disclosure") >= remove).alias("remove"))
     )
     term = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end", "remove")
-    terms = contexts.join(revealing, ["entity", "word"]).groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set(term)).alias("terms"))
+    terms = contexts.join(revealing, ["kind", "entity", "key"]).groupBy("doc_id", "mark").agg(F.array_sort(F.collect_set(term)).alias("terms"))
     return (
         scanned.select("doc_id", "mark", "found")
         .alias("a")
