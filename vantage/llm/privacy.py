@@ -83,10 +83,12 @@ def find_personal_data(
 
     Returns ``doc_id, found, terms`` per row: spans ``(kind, start, end)`` in code points,
     where ``kind`` indexes ``KINDS``, and for ``terms`` also whether the word is to be
-    removed (or only generalised). A word counts as revealing if it stands within ``words``
-    words of the entity in at least ``min_contexts`` different surroundings (copies of one
-    passage count once) and its disclosure, counted in texts, reaches ``generalise``; from ``remove`` on it is
-    removed. Null and empty texts have no findings. Repeated rows and rows with a null id
+    removed (or only generalised). A word within ``words`` words of the entity is revealing
+    if its disclosure, counted in texts, reaches ``generalise``; from ``remove`` on it is
+    removed. A pair of word and entity with at least ``min_contexts`` different surroundings
+    (copies of one passage count once) is judged by itself. For rarer pairs, the surroundings
+    of all entities of the kind are pooled, and the fewer there are, the lower the disclosure.
+    Null and empty texts have no findings. Repeated rows and rows with a null id
     get their own result; other columns are ignored.
     """
     ship_code_with_tasks()
@@ -103,12 +105,12 @@ def find_personal_data(
                     ]
                     # An entry without a word stands for the entity itself, once per text.
                     rows = [{"kind": k, "entity": e} for k, e in dict.fromkeys((k, text[a:b]) for k, a, b in found)]
-                    met = set()
+                    met = set()  # pairs of entity and word, and of kind and word
                     for i, a, b in _neighbours(text, found, words) if found else []:
                         kind, entity, word = found[i][0], text[found[i][1] : found[i][2]], text[a:b].encode().lower()
                         row = {"kind": kind, "entity": entity, "around": around[i], "key": len(beside), "start": a, "end": b}
-                        rows.append(row | {"new": (entity, word) not in met})
-                        met.add((entity, word))
+                        rows.append(row | {"new": (entity, word) not in met, "new_to_kind": (kind, word) not in met})
+                        met |= {(entity, word), (kind, word)}
                         beside.append(word.decode())
                     near.append(rows)
                 keys = word_keys(pa.array(beside, pa.string())).tolist()
@@ -127,11 +129,11 @@ def find_personal_data(
     near_type = pa.list_(
         pa.struct(
             [("kind", pa.int32()), ("entity", pa.string()), ("around", pa.string()), ("key", pa.int64())]
-            + [("start", pa.int64()), ("end", pa.int64()), ("new", pa.bool_())]
+            + [("start", pa.int64()), ("end", pa.int64()), ("new", pa.bool_()), ("new_to_kind", pa.bool_())]
         )
     )
     kind = docs.schema[doc_id].dataType.simpleString()
-    near = "array<struct<kind: int, entity: string, around: string, key: bigint, start: bigint, end: bigint, new: boolean>>"
+    near = "array<struct<kind: int, entity: string, around: string, key: bigint, start: bigint, end: bigint, new: boolean, new_to_kind: boolean>>"
     scanned = saved(
         docs.select(doc_id, F.xxhash64("text").alias("mark"), "text").mapInArrow(
             scan, f"doc_id {kind}, mark long, found {SPANS}, near {near}"
@@ -166,18 +168,25 @@ def find_personal_data(
     listed = scanned.where(F.size("near") > 0).select("doc_id", "mark", F.inline("near"))
     contexts = listed.where("key is not null")
     both = contexts.groupBy("kind", "entity", "key").agg(F.count_distinct("around").alias("contexts"), F.count_if("new").alias("n_both"))
-    both = saved(both.where(F.col("contexts") >= min_contexts), "co-occurrence")
+    pooled = contexts.groupBy("kind", "key").agg(F.count_distinct("entity", "around").alias("kind_contexts"), F.count_if("new_to_kind").alias("n_kind"))
+    pooled = saved(pooled, "words-by-kind")
     alone = listed.where("key is null").groupBy("kind", "entity").agg(F.count("*").alias("n_entity"))
     counts = docs.select("text").mapInArrow(count, "key long, n long")
-    counts = counts.join(F.broadcast(both.select("key").distinct()), "key", "left_semi") if both.count() < 100_000 else counts
     counts = counts.groupBy("key").agg(F.sum("n").alias("n_word"))
     total = F.lit(float(max(scanned.count(), 2)))
+    # No entity carries more than log(total), so a word that mostly stands elsewhere cannot reveal any.
+    pooled = pooled.join(counts, "key").withColumn("n_word", F.greatest("n_word", "n_kind"))
+    pooled = pooled.where(F.log(F.col("n_word") / F.col("n_kind")) <= (1 - generalise) * F.log(total) + 1e-9)
     carried = F.log(total / F.col("n_entity"))
-    missing = F.log(F.greatest("n_word", "n_both") / F.col("n_both"))
+    # How likely the entity is where the word stands. A pair with few surroundings takes the chance of any entity of the
+    # kind, as if the word had also stood without one in the surroundings that are missing to be sure, times its share.
+    doubt = F.lit(min_contexts - 1)
+    of_kind = F.col("kind_contexts") / (F.col("kind_contexts") * F.col("n_word") / F.col("n_kind") + doubt)
+    likely = F.when(F.col("contexts") >= min_contexts, F.col("n_both") / F.col("n_word")).otherwise(of_kind * F.col("n_both") / F.col("n_kind"))
     revealing = (
-        both.join(alone, ["kind", "entity"])
-        .join(counts, "key")
-        .withColumn("disclosure", 1 - missing / F.nullif(carried, F.lit(0.0)))  # an entity of every text carries nothing
+        both.join(pooled, ["kind", "key"])
+        .join(alone, ["kind", "entity"])
+        .withColumn("disclosure", 1 + F.log(likely) / F.nullif(carried, F.lit(0.0)))  # an entity of every text carries nothing
         .where(F.col("disclosure") >= generalise)
         .select("kind", "entity", "key", (F.col("disclosure") >= remove).alias("remove"))
     )
