@@ -33,9 +33,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    kept = near_duplicates(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of every group of near duplicates.
+
+    Documents without an id come last in their group. Of repeated rows with equal id and text one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"))
+    groups = near_duplicates(docs.select(row.alias("row"), "text"), "row", words=5, percent=80)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return docs.withColumn("row", row).join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
