@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vantage.llm import credentials, privacy
+from vantage.llm.collocations import collocations
 from vantage.llm.embedding_dedup import near_duplicate_vectors
+from vantage.llm.exact_dedup import exact_duplicates
 from vantage.llm.jaccard_join import near_duplicates
 from vantage.llm.language_id import identify_language
 from vantage.llm.licenses import scan_licences
@@ -14,6 +16,7 @@ from vantage.llm.line_dedup import drop_repeated_lines
 from vantage.llm.mixing import mix_sources
 from vantage.llm.packing import pack_documents
 from vantage.llm.quality import judge_quality
+from vantage.llm.token_alignment import align_tokens
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,3 +107,18 @@ def secrets_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         _digest(_written(F.col("found"), credentials.KINDS)).alias("base_sha256"),
         _written(F.array_sort(F.concat("found", "linked")), credentials.KINDS).alias("spans"),
     )
+
+
+def collocations_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokens(_table(spark, tables_dir, "documents"))
+
+
+def equal_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ at most in blanks, and which of each group stays."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))

@@ -68,10 +68,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def run_hashes(runs: Runs) -> np.ndarray:
-    """A 64-bit hash of each run's bytes, taken eight bytes at a time."""
+def run_hashes(runs: Runs, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each run's bytes, taken eight bytes at a time; another ``seed`` gives other hashes."""
     lengths = runs.ends - runs.starts
-    out = lengths.astype(np.uint64) * np.uint64(_BASE)
+    out = lengths.astype(np.uint64) * np.uint64(_BASE) + np.uint64(seed)
     padded = np.r_[runs.data, np.zeros(8, np.uint8)]
     eights = np.ndarray(len(runs.data) + 1, dtype="<u8", buffer=padded, strides=(1,))
     left = np.flatnonzero(lengths <= _LONG)
@@ -83,7 +83,7 @@ def run_hashes(runs: Runs) -> np.ndarray:
         left, at, size = left[more], at[more] + 8, size[more] - 8
     for i in np.flatnonzero(lengths > _LONG):
         run = runs.data[runs.starts[i] : runs.ends[i]]
-        out[i] = int.from_bytes(hashlib.blake2b(run.tobytes(), digest_size=8).digest(), "little")
+        out[i] = int.from_bytes(hashlib.blake2b(run.tobytes(), digest_size=8, salt=seed.to_bytes(8, "little")).digest(), "little")
     return out
 
 
