@@ -15,6 +15,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -143,13 +144,32 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, np.r_[starts[1:], len(data)], np.searchsorted(starts, offsets)
 
 
+def _row(**values: np.ndarray | pa.Array | list) -> pa.RecordBatch:
+    """One row that holds each of the given arrays."""
+    arrays = {name: value if isinstance(value, pa.Array) else pa.array(value) for name, value in values.items()}
+    return pa.record_batch({name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in arrays.items()})
+
+
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+BLOCK = ", ".join(
+    [
+        "sha256 array<binary>, groups_sha256 array<string>",
+        *[f"{name} array<long>" for name in COUNTS],
+        # The distinct words of the block's texts: how many each text has, and which.
+        "words array<long>, word array<int>",
+        # Links of these words: how many each word has, the ids, and how often the link occurs.
+        "links array<long>, a array<int>, b array<int>, n array<long>",
+    ]
+)
+
+
 def aligned_texts(texts: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
-    """Align every row's ``text``; its links are returned as two arrays of token ids."""
+    """Align every row's ``text``. A row of the result is a block of about 1 MB of texts, with the columns of ``BLOCK``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, pieces)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", limit=1 << 20):
                 data, starts, ends, first = _words(part.column("text"))
                 hashes = run_hashes(Runs(data, starts, ends, first))
                 _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -158,69 +178,66 @@ def aligned_texts(texts: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
                 text = np.repeat(np.arange(len(part)), np.diff(first))
                 good = np.ones(len(part), dtype=bool)
                 good[text[~found["good"][which]]] = False
-                which = which[good[text]]
-                text = text[good[text]]
-                n_words = np.bincount(text, minlength=len(part))
-                total = lambda name: np.bincount(text, found[name][which], len(part)).astype(np.int64)
-                stops = np.cumsum(n_words).tolist()
-                groups = [found["groups"][i] for i in which.tolist()]
+                which, text = which[good[text]], text[good[text]]
+                words = np.bincount(text, minlength=len(part))
+                stops = np.cumsum(words).tolist()
+                groups = list(map(found["groups"].__getitem__, which.tolist()))
                 marks = [
                     hashlib.sha256("".join(groups[i:j])[:-1].encode()).hexdigest() if j > i else ""
                     for i, j in zip([0, *stops], stops, strict=False)
                 ]
-                n_links = found["n_links"][which]
-                begins = (np.cumsum(found["n_links"]) - found["n_links"])[which]
-                at = np.arange(int(n_links.sum())) + np.repeat(begins - (np.cumsum(n_links) - n_links), n_links)
-                edges = pa.array(np.r_[0, np.cumsum(total("n_links"))].astype(np.int32))
-                lists = [pa.ListArray.from_arrays(edges, pa.array(found[side][at].astype(np.int32))) for side in ("a", "b")]
-                counts = {name: total(name) for name in ("n_a", "n_b", "n_groups", "n_links")}
-                kept = {name: part.column(name) for name in ("sha256", "copies")}
-                yield pa.record_batch({**kept, **counts, "groups_sha256": marks, "a": lists[0], "b": lists[1]})
-
-    counts = ", ".join(f"{name} long" for name in ("n_a", "n_b", "n_groups", "n_links"))
-    schema = f"sha256 binary, copies long, {counts}, groups_sha256 string, a array<int>, b array<int>"
-    return texts.mapInArrow(scan, schema)
+                occurs = np.zeros(len(one), dtype=np.int64)
+                np.add.at(occurs, which, part.column("copies").to_numpy()[text])
+                yield _row(
+                    sha256=part.column("sha256"),
+                    groups_sha256=pa.array(marks, pa.string()),
+                    **{name: np.bincount(text, found[name][which], len(part)).astype(np.int64) for name in COUNTS},
+                    words=words,
+                    word=which.astype(np.int32),
+                    links=found["n_links"],
+                    a=found["a"].astype(np.int32),
+                    b=found["b"].astype(np.int32),
+                    n=np.repeat(occurs, found["n_links"]),
+                )
+
+    return texts.mapInArrow(scan, BLOCK)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a, b, n, best``: how many links hold each pair of ids, and whether no pair with this ``b`` has more."""
+    links = aligned.select(F.explode(F.arrays_zip("a", "b", "n")).alias("link")).select("link.*")
+    counted = links.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
+    return counted.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(side).flatten().to_numpy().astype(np.int64) for side in ("a", "b"))
-            copies = np.repeat(batch.column("copies").to_numpy(), batch.column("n_links").to_numpy())
-            pairs, which = np.unique(a << 32 | b, return_inverse=True)
-            n = np.zeros(len(pairs), dtype=np.int64)
-            np.add.at(n, which, copies)
-            yield pa.record_batch({"a": (pairs >> 32).astype(np.int32), "b": (pairs & 0xFFFFFFFF).astype(np.int32), "n": n})
-
-    found = aligned.select("a", "b", "copies", "n_links").mapInArrow(count, "a int, b int, n long")
-    highest = F.max("n").over(Window.partitionBy("b"))
-    return found.groupBy("a", "b").agg(F.sum("n").alias("n")).withColumn("best", F.col("n") == highest)
 
-
-def _measured(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per text: the sum of its links' counts and the number of best links, over the given pairs only."""
+def text_measures(aligned: DataFrame, pairs: DataFrame, counts: bool) -> DataFrame:
+    """Per text its best links and the sum of its links' counts, over the given pairs only; with the other measures if ``counts``."""
     table = pairs.toPandas()
     keys = table["a"].to_numpy(np.int64) << 32 | table["b"].to_numpy(np.int64)
     order = np.argsort(keys)
-    keys, n, best = keys[order], table["n"].to_numpy(np.int64)[order], table["best"].to_numpy(bool)[order]
-    shared = aligned.sparkSession.sparkContext.broadcast((keys, n, best))
+    keys, n, best = keys[order], table["n"].to_numpy(np.int64)[order], table["best"].to_numpy(np.int64)[order]
+    shared = aligned.sparkSession.sparkContext.broadcast((np.r_[keys, -1], np.r_[n, 0], np.r_[best, 0]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n, best = shared.value
         for batch in batches:
-            a, b = (batch.column(side).flatten().to_numpy().astype(np.int64) for side in ("a", "b"))
-            links = a << 32 | b
-            at = np.minimum(np.searchsorted(keys, links), max(len(keys) - 1, 0))
-            hit = keys[at] == links if len(keys) else np.zeros(len(links), dtype=bool)
-            text = np.repeat(np.arange(len(batch)), batch.column("n_links").to_numpy())[hit]
-            sums = np.zeros((2, len(batch)), dtype=np.int64)
-            np.add.at(sums[0], text, best[at[hit]])
-            np.add.at(sums[1], text, n[at[hit]])
-            yield pa.record_batch({"sha256": batch.column("sha256"), "n_best": sums[0], "count_sum": sums[1]})
-
-    return aligned.select("sha256", "n_links", "a", "b").mapInArrow(scan, "sha256 binary, n_best long, count_sum long")
+            for i in range(len(batch)):
+                block = {name: batch.column(name)[i].values for name in batch.schema.names}
+                links = block["a"].to_numpy().astype(np.int64) << 32 | block["b"].to_numpy()
+                at = np.searchsorted(keys[:-1], links)
+                at[keys[at] != links] = len(keys) - 1
+                word = np.repeat(np.arange(len(block["links"])), block["links"].to_numpy())
+                text = np.repeat(np.arange(len(block["words"])), block["words"].to_numpy())
+                sums = {}
+                for name, value in (("n_best", best), ("count_sum", n)):
+                    per_word, sums[name] = np.zeros(len(block["links"]), np.int64), np.zeros(len(block["words"]), np.int64)
+                    np.add.at(per_word, word, value[at])
+                    np.add.at(sums[name], text, per_word[block["word"].to_numpy()])
+                other = {name: block[name] if counts else np.zeros(len(block[name]), np.int64) for name in COUNTS}
+                yield pa.record_batch({"sha256": block["sha256"], "groups_sha256": block["groups_sha256"], **other, **sums})
+
+    schema = ", ".join(["sha256 binary, groups_sha256 string", *[f"{name} long" for name in (*COUNTS, "n_best", "count_sum")]])
+    return aligned.drop("n").mapInArrow(scan, schema)
 
 
 def align_tokens(
@@ -252,19 +269,17 @@ def align_tokens(
     aligned = saved(aligned_texts(texts, *files), "aligned")
     pairs = saved(pair_counts(aligned), "token-pairs")
     passes = max(1, -(-pairs.count() // pairs_per_pass))
-    measured = _measured(aligned, pairs.where(F.pmod(F.hash("a", "b"), F.lit(passes)) == 0))
-    for k in range(1, passes):
-        measured = measured.union(_measured(aligned, pairs.where(F.pmod(F.hash("a", "b"), F.lit(passes)) == k)))
-    measured = measured.groupBy("sha256").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    counts = ["n_a", "n_b", "n_groups", "n_links"]
-    found = saved(aligned.select("sha256", *counts, "groups_sha256").join(measured, "sha256"), "text-measures")
+    share = lambda k: pairs.where(F.pmod(F.hash("a", "b"), F.lit(passes)) == k)
+    measured = reduce(DataFrame.union, [text_measures(aligned, share(k), counts=k == 0) for k in range(passes)])
+    measures = [*COUNTS, "n_best", "count_sum"]
+    found = saved(measured.groupBy("sha256", "groups_sha256").agg(*[F.sum(name).alias(name) for name in measures]), "text-measures")
     discard(aligned, pairs)
     return (
         docs.select(F.col(doc_id).alias("doc_id"), sha256)
         .join(found, "sha256", "left")
         .select(
             "doc_id",
-            *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in (*counts, "n_best", "count_sum")],
+            *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in measures],
             F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"),
         )
     )
