@@ -10,7 +10,7 @@ import pytest
 
 from vantage.llm.embedding_dedup import near_duplicate_vectors
 from vantage.llm.graph import connected_components
-from vantage.llm.jaccard_join import near_duplicates
+from vantage.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from vantage.llm.mixing import mix_sources, training_order
 from vantage.llm.packing import pack_documents, packing_patterns
 
@@ -29,6 +29,17 @@ def components(nodes, links):
     return {n: find(n) for n in nodes}
 
 
+def test_rows_with_equal_or_no_ids_are_compared_by_their_own_texts(spark):
+    base = [f"w{i}" for i in range(40)]
+    half = base[:20] + [f"v{i}" for i in range(20)]
+    near = [*base[:39], "end"]
+    rows = [(1, " ".join(base)), (1, " ".join(half)), (2, " ".join(near)), (None, " ".join([*half[:39], "end"])), (3, "alone"), (3, "apart")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in near_duplicates(docs, words=4, percent=85).collect()]
+    assert sorted(got, key=str) == sorted([(1, 37, 1), (1, 37, 1), (2, 37, 1), (None, 37, 1), (3, 1, 3), (3, 1, 3)], key=str)
+    assert drop_near_duplicates(docs, words=4, percent=85).count() == 4
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 130)] + [(200, 200), (None, 5), (7, None), (100, 101)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -124,9 +124,15 @@ def training_order(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFr
     columns are then those of any one of them.
     """
     mixed = mix_sources(docs, doc_id, **options).where(F.size("positions") > 0)
-    taken = mixed.groupBy("doc_id", "mark").agg(F.flatten(F.collect_list("positions")).alias("_positions"))
-    taken = taken.withColumnsRenamed({"doc_id": "_doc", "mark": "_mark"})
-    one = docs.withColumn("_text_mark", F.xxhash64(doc_id, "text")).dropDuplicates([doc_id, "_text_mark"])
-    copies = one.join(taken, (F.col("_text_mark") == F.col("_mark")) & one[doc_id].eqNullSafe(F.col("_doc")))
+    key = F.xxhash64("doc_id", "mark").alias("_key")
+    taken = mixed.groupBy(key, F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark")).agg(
+        F.flatten(F.collect_list("positions")).alias("_positions")
+    )
+    # One partitioning serves both the join and the choice among repeated rows, so texts move once before the sort.
+    mark = F.xxhash64(doc_id, "text")
+    copies = docs.withColumn("_text_mark", mark).withColumn("_key", F.xxhash64(doc_id, "_text_mark"))
+    copies = copies.join(taken, "_key").where((F.col("_text_mark") == F.col("_mark")) & F.col(doc_id).eqNullSafe(F.col("_doc")))
+    first = Window.partitionBy("_key", "_mark").orderBy("_mark")
+    copies = copies.withColumn("_place", F.row_number().over(first)).where("_place = 1")
     copies = copies.withColumn("_position", F.explode("_positions"))
     return copies.orderBy("_position", doc_id).select(*docs.columns)
