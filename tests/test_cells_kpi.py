@@ -183,16 +183,18 @@ def test_visit_reconcile_and_hourly_profile(spark):
     assert prof == [(dt.date(2024, 1, 15), 9, 15, 1), (dt.date(2024, 1, 15), 10, 7, 1)]
 
 
-def test_cell_table_create_and_drop(spark, scratch):
+def test_cell_table_create_and_drop(spark, scratch, caplog):
     from vantage.operators.cells import CELL_COLUMNS, create_cell_table, drop_cell_table
 
     name = "cells_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
     created = create_cell_table(spark, name, path=scratch + "/cells")
     assert created.columns == CELL_COLUMNS and created.count() == 0
-    with pytest.raises(ValueError):
-        create_cell_table(spark, name, path=scratch + "/cells")
+    spark.sql(f"INSERT INTO {name} VALUES ('r', 'p', 'q', '1', 1)")
+    assert create_cell_table(spark, name, path=scratch + "/cells").count() == 1
     assert drop_cell_table(spark, name) is True
+    assert not caplog.records
     assert drop_cell_table(spark, name) is False
+    assert "does not exist" in caplog.text
     assert not spark.catalog.tableExists(name)
 
 

@@ -13,6 +13,7 @@ shuffle and no cell ever needs more than one row of memory.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from vantage.functions.keys import contains_ignore_case
 
+log = logging.getLogger(__name__)
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 
@@ -132,19 +135,21 @@ def rowkey_contains(cells: DataFrame, needle: str, ignore_case: bool = True) ->
 
 
 def create_cell_table(spark, name: str, path: str | None = None) -> DataFrame:
-    """Create an empty cell table in the catalog (optionally at ``path``); an existing table is an error."""
+    """Create an empty cell table in the catalog (optionally at ``path``); an existing table is left as it is."""
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
     schema = StructType([StructField(c, LongType() if c == "version" else StringType()) for c in CELL_COLUMNS])
     if spark.catalog.tableExists(name):
-        raise ValueError(f"table {name!r} already exists")
+        return spark.table(name)
     if path:
         return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.catalog.createTable(name, source="parquet", schema=schema)
 
 
 def drop_cell_table(spark, name: str) -> bool:
-    """Drop a cell table; a missing table is not an error. Returns whether it existed."""
+    """Drop a cell table; a missing table only logs a warning. Returns whether it existed."""
     existed = spark.catalog.tableExists(name)
+    if not existed:
+        log.warning("cell table %s does not exist, nothing to drop", name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     return existed

@@ -24,7 +24,8 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever file system it lies."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +42,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every logged row with its ``batch_id``; empty when nothing was logged yet."""
     full = StructType([*schema.fields, StructField("batch_id", LongType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
