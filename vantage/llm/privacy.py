@@ -50,7 +50,7 @@ def entities(text: str) -> list[tuple[int, int, int]]:
             done = match.end()
         at = text.find("@", max(at + 1, done))
     for match in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in match[0].split("."))):
             found.append((1, *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 13:
@@ -69,9 +69,15 @@ def _neighbours(text: str, found: list[tuple[int, int, int]], words: int) -> lis
     out = []
     for i, (_, start, end) in enumerate(found):
         reach = 24 * words
-        low = max(0, start - reach)
-        before = [m.span() for m in _WORD.finditer(text, low, start)][-words:]
-        after = [m.span() for m in _WORD.finditer(text, end, min(len(text), end + reach))][:words]
+        low, high = max(0, start - reach), min(len(text), end + reach)
+        before = [m.span() for m in _WORD.finditer(text, low, start)]
+        after = [m.span() for m in _WORD.finditer(text, end, high)]
+        # A word that goes on beyond the reach is no neighbour; its visible part would be taken for another word.
+        if before and before[0][0] == low > 0 and _WORD.match(text, low - 1, low + 1):
+            before = before[1:]
+        if after and after[-1][1] == high < len(text) and _WORD.match(text, high - 1, high + 1):
+            after = after[:-1]
+        before, after = before[-words:], after[:words]
         out += [(i, a, b) for a, b in before + after if not any(s < b and a < e for _, s, e in found[max(0, i - 8) : i + 9])]
     return out
 
