@@ -112,31 +112,34 @@ def bucket_columns(
 
     Each step is ``(boundaries, input_col, output_col, mode)``, and its input is a
     column of ``df``. A step's means count the rows whose input is non-null in this
-    step and all earlier ones, so one scan gives the means of every step. They reach
-    the rows as a single broadcast row that holds an array with one entry per bucket.
+    step and all earlier ones. One scan adds up the values per combination of buckets,
+    and the means of every step follow from that small table. They reach the rows as a
+    single broadcast row that holds an array per step with one entry per bucket.
     """
-    kept, parts, outputs, longest = F.lit(True), [], [], 0
+    kept, parts, outputs = F.lit(True), [], []
     for boundaries, input_col, output_col, mode in steps:
         bounds, value = sorted_boundaries(boundaries), F.col(input_col)
         kept = kept & value.isNotNull()
         bucket = bucket_number(value, bounds)
         if mode == MEAN:
-            name = f"mean_{len(parts)}"
-            parts.append(F.when(kept, F.struct(F.lit(name).alias("step"), bucket.cast("int").alias("bucket"), value.cast("double").alias("value"))))
-            outputs.append(F.get("_means", bucket.cast("int"))[name].alias(output_col))
-            longest = max(longest, len(bounds))
+            i = len(parts)
+            parts.append((len(bounds) + 1, F.when(kept, bucket.cast("int")).alias(f"bucket_{i}"), F.when(kept, value.cast("double")).alias(f"value_{i}")))
+            outputs.append(F.get(f"_mean_{i}", bucket.cast("int")).alias(output_col))
         elif mode == NUMBER:
             outputs.append(bucket.alias(output_col))
         else:
             raise ValueError(f"unknown bucketing mode {mode!r}; use 'mean' or 'number'")
     rows = df.where(kept)
     if parts:
-        values = df.select(F.explode(F.array(*parts)).alias("s")).select("s.*").where(F.col("bucket").isNotNull())
-        # A row for every bucket, so that a bucket's number is its place in the array.
-        buckets = df.sparkSession.range(longest + 1).selectExpr("string(null) step", "int(id) bucket", "double(null) value")
-        means = [F.avg(F.when(F.col("step") == f"mean_{i}", F.col("value"))).alias(f"mean_{i}") for i in range(len(parts))]
-        table = values.union(buckets).groupBy("bucket").agg(*means)
-        rows = rows.crossJoin(F.broadcast(table.agg(F.sort_array(F.collect_list(F.struct(*table.columns))).alias("_means"))))
+        values = df.select(*[column for _, bucket, value in parts for column in (bucket, value)])
+        totals = [total for i in range(len(parts)) for total in (F.sum(f"value_{i}").alias(f"sum_{i}"), F.count(f"value_{i}").alias(f"n_{i}"))]
+        table = values.groupBy(*[f"bucket_{i}" for i in range(len(parts))]).agg(*totals)
+        within = lambda column, i, k: F.sum(F.when(F.col(f"bucket_{i}") == k, F.col(f"{column}_{i}")))
+        means = [
+            F.array(*[F.try_divide(within("sum", i, k), within("n", i, k)) for k in range(n_buckets)]).alias(f"_mean_{i}")
+            for i, (n_buckets, _, _) in enumerate(parts)
+        ]
+        rows = rows.crossJoin(F.broadcast(table.agg(*means)))
     inputs = {input_col for _, input_col, _, _ in steps}
     return rows.select(*[c for c in df.columns if c not in inputs], *outputs)
 
