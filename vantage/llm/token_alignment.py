@@ -163,50 +163,63 @@ BLOCK = ", ".join(
 )
 
 
+def _aligned_block(part: pa.RecordBatch, aligner: Aligner) -> pa.RecordBatch:
+    """Align a block of texts. In a function of its own, so that one block's arrays are freed before the next."""
+    data, starts, ends, first = _words(part.column("text"))
+    _, one, which = np.unique(run_hashes(Runs(data, starts, ends, first)), return_index=True, return_inverse=True)
+    raw = data.tobytes()
+    found = aligner.align([raw[i:j].decode() for i, j in zip(starts[one].tolist(), ends[one].tolist(), strict=True)])
+    text = np.repeat(np.arange(len(part)), np.diff(first))
+    good = np.ones(len(part), dtype=bool)
+    good[text[~found["good"][which]]] = False
+    which, text = which[good[text]], text[good[text]]
+    words = np.bincount(text, minlength=len(part))
+    marks, at = [], 0
+    for n in words.tolist():
+        groups = "".join(map(found["groups"].__getitem__, which[at : at + n].tolist()))
+        marks.append(hashlib.sha256(groups[:-1].encode()).hexdigest() if n else "")
+        at += n
+    occurs = np.zeros(len(one), dtype=np.int64)
+    np.add.at(occurs, which, part.column("copies").to_numpy()[text])
+    return _row(
+        sha256=part.column("sha256"),
+        groups_sha256=pa.array(marks, pa.string()),
+        **{name: np.bincount(text, found[name][which], len(part)).astype(np.int64) for name in COUNTS},
+        words=words,
+        word=which.astype(np.int32),
+        links=found["n_links"],
+        a=found["a"].astype(np.int32),
+        b=found["b"].astype(np.int32),
+        n=np.repeat(occurs, found["n_links"]),
+    )
+
+
 def aligned_texts(texts: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
-    """Align every row's ``text``. A row of the result is a block of about 1 MB of texts, with the columns of ``BLOCK``."""
+    """Align every row's ``text``. A row of the result is a block of about 0.5 MB of texts, with the columns of ``BLOCK``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, pieces)
         for batch in batches:
-            for part in slices(batch, "text", limit=1 << 20):
-                data, starts, ends, first = _words(part.column("text"))
-                hashes = run_hashes(Runs(data, starts, ends, first))
-                _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-                raw = data.tobytes()
-                found = aligner.align([raw[i:j].decode() for i, j in zip(starts[one].tolist(), ends[one].tolist(), strict=True)])
-                text = np.repeat(np.arange(len(part)), np.diff(first))
-                good = np.ones(len(part), dtype=bool)
-                good[text[~found["good"][which]]] = False
-                which, text = which[good[text]], text[good[text]]
-                words = np.bincount(text, minlength=len(part))
-                stops = np.cumsum(words).tolist()
-                groups = list(map(found["groups"].__getitem__, which.tolist()))
-                marks = [
-                    hashlib.sha256("".join(groups[i:j])[:-1].encode()).hexdigest() if j > i else ""
-                    for i, j in zip([0, *stops], stops, strict=False)
-                ]
-                occurs = np.zeros(len(one), dtype=np.int64)
-                np.add.at(occurs, which, part.column("copies").to_numpy()[text])
-                yield _row(
-                    sha256=part.column("sha256"),
-                    groups_sha256=pa.array(marks, pa.string()),
-                    **{name: np.bincount(text, found[name][which], len(part)).astype(np.int64) for name in COUNTS},
-                    words=words,
-                    word=which.astype(np.int32),
-                    links=found["n_links"],
-                    a=found["a"].astype(np.int32),
-                    b=found["b"].astype(np.int32),
-                    n=np.repeat(occurs, found["n_links"]),
-                )
+            for part in slices(batch, "text", limit=1 << 19):
+                yield _aligned_block(part, aligner)
 
     return texts.mapInArrow(scan, BLOCK)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a, b, n, best``: how many links hold each pair of ids, and whether no pair with this ``b`` has more."""
-    links = aligned.select(F.explode(F.arrays_zip("a", "b", "n")).alias("link")).select("link.*")
-    counted = links.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                a, b, n = (batch.column(name)[i].values.to_numpy().astype(np.int64) for name in ("a", "b", "n"))
+                pairs, which = np.unique(a << 32 | b, return_inverse=True)
+                total = np.zeros(len(pairs), dtype=np.int64)
+                np.add.at(total, which, n)
+                yield pa.record_batch({"a": (pairs >> 32).astype(np.int32), "b": (pairs & 0xFFFFFFFF).astype(np.int32), "n": total})
+
+    found = aligned.select("a", "b", "n").mapInArrow(count, "a int, b int, n long")
+    counted = found.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
     return counted.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
 
