@@ -195,12 +195,12 @@ def _aligned_block(part: pa.RecordBatch, aligner: Aligner) -> pa.RecordBatch:
 
 
 def aligned_texts(texts: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
-    """Align every row's ``text``. A row of the result is a block of about 0.5 MB of texts, with the columns of ``BLOCK``."""
+    """Align every row's ``text``. A row of the result is a block of about 0.25 MB of texts, with the columns of ``BLOCK``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ranks, pieces)
         for batch in batches:
-            for part in slices(batch, "text", limit=1 << 19):
+            for part in slices(batch, "text", limit=1 << 18):
                 yield _aligned_block(part, aligner)
 
     return texts.mapInArrow(scan, BLOCK)
