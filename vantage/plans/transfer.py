@@ -21,8 +21,12 @@ WORK_DATABASE = "vantage_work"
 
 
 def work_database(spark: SparkSession) -> str:
-    """A catalog database stored below the work folder, for tables the jobs write."""
-    catalog.ensure_database(spark, WORK_DATABASE, work_path(spark, "warehouse"))
+    """A catalog database stored below the work folder, for tables the jobs write.
+
+    Its folder belongs to the application that creates it: a catalog that ends with the
+    application would otherwise meet files of tables it does not know.
+    """
+    catalog.ensure_database(spark, WORK_DATABASE, work_path(spark, "warehouse", spark.sparkContext.applicationId))
     return WORK_DATABASE
 
 
