@@ -157,8 +157,10 @@ BLOCK = ", ".join(
         *[f"{name} array<long>" for name in COUNTS],
         # The distinct words of the block's texts: how many each text has, and which.
         "words array<long>, word array<int>",
-        # Links of these words: how many each word has, the ids, and how often the link occurs.
-        "links array<long>, a array<int>, b array<int>, n array<long>",
+        # Links of these words: how many each word has, and which of the block's pairs each link is.
+        "links array<int>, link array<int>",
+        # The block's distinct pairs of ids, and how many links of its texts hold each.
+        "a array<int>, b array<int>, n array<long>",
     ]
 )
 
@@ -181,16 +183,20 @@ def _aligned_block(part: pa.RecordBatch, aligner: Aligner) -> pa.RecordBatch:
         at += n
     occurs = np.zeros(len(one), dtype=np.int64)
     np.add.at(occurs, which, part.column("copies").to_numpy()[text])
+    pairs, link = np.unique(found["a"] << 32 | found["b"], return_inverse=True)
+    n = np.zeros(len(pairs), dtype=np.int64)
+    np.add.at(n, link, np.repeat(occurs, found["n_links"]))
     return _row(
         sha256=part.column("sha256"),
         groups_sha256=pa.array(marks, pa.string()),
         **{name: np.bincount(text, found[name][which], len(part)).astype(np.int64) for name in COUNTS},
         words=words,
         word=which.astype(np.int32),
-        links=found["n_links"],
-        a=found["a"].astype(np.int32),
-        b=found["b"].astype(np.int32),
-        n=np.repeat(occurs, found["n_links"]),
+        links=found["n_links"].astype(np.int32),
+        link=link.astype(np.int32),
+        a=(pairs >> 32).astype(np.int32),
+        b=(pairs & 0xFFFFFFFF).astype(np.int32),
+        n=n,
     )
 
 
@@ -208,17 +214,7 @@ def aligned_texts(texts: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a, b, n, best``: how many links hold each pair of ids, and whether no pair with this ``b`` has more."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                a, b, n = (batch.column(name)[i].values.to_numpy().astype(np.int64) for name in ("a", "b", "n"))
-                pairs, which = np.unique(a << 32 | b, return_inverse=True)
-                total = np.zeros(len(pairs), dtype=np.int64)
-                np.add.at(total, which, n)
-                yield pa.record_batch({"a": (pairs >> 32).astype(np.int32), "b": (pairs & 0xFFFFFFFF).astype(np.int32), "n": total})
-
-    found = aligned.select("a", "b", "n").mapInArrow(count, "a int, b int, n long")
+    found = aligned.select(F.inline(F.arrays_zip("a", "b", "n")))
     counted = found.groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
     return counted.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
 
@@ -236,9 +232,10 @@ def text_measures(aligned: DataFrame, pairs: DataFrame, counts: bool) -> DataFra
         for batch in batches:
             for i in range(len(batch)):
                 block = {name: batch.column(name)[i].values for name in batch.schema.names}
-                links = block["a"].to_numpy().astype(np.int64) << 32 | block["b"].to_numpy()
-                at = np.searchsorted(keys[:-1], links)
-                at[keys[at] != links] = len(keys) - 1
+                pairs = block["a"].to_numpy().astype(np.int64) << 32 | block["b"].to_numpy()
+                at = np.searchsorted(keys[:-1], pairs)
+                at[keys[at] != pairs] = len(keys) - 1
+                at = at[block["link"].to_numpy()]
                 word = np.repeat(np.arange(len(block["links"])), block["links"].to_numpy())
                 text = np.repeat(np.arange(len(block["words"])), block["words"].to_numpy())
                 sums = {}
