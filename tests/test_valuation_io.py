@@ -94,6 +94,33 @@ def test_jdbc_round_trip_and_pushed_filter(spark):
         jdbc.write_table(back.where("config_id > 1"), db, "PARAMS")
 
 
+def test_parallel_database_read_has_even_parts_under_skewed_keys(spark):
+    db = jdbc.ConnectionProfile.embedded("vantage_tests")
+    # Nearly all keys lie close together, far from the few others; some rows have none.
+    keys = [*range(4000), *range(-3, 0), 10**12, 4 * 10**17, None, None]
+    df = spark.createDataFrame([(k, str(i)) for i, k in enumerate(keys)], "id bigint, name string").repartition(1)
+    jdbc.write_table(df, db, "SKEWED")
+    back = jdbc.read_table(spark, db, "SKEWED", partition_column="id", num_partitions=4)
+    sizes = [r.n for r in back.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == 4 and max(sizes) < 1300
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    assert back.where("id >= 3999").count() == 3
+
+
+def test_parallel_database_read_of_one_key_and_of_no_rows(spark):
+    db = jdbc.ConnectionProfile.embedded("vantage_tests")
+    for rows in ([(7,)] * 50, [(None,)] * 3, []):
+        jdbc.write_table(spark.createDataFrame(rows, "id bigint"), db, "FEW_KEYS")
+        assert jdbc.read_table(spark, db, "FEW_KEYS", partition_column="id", num_partitions=4).count() == len(rows)
+
+
+def test_limits_cut_a_histogram_evenly():
+    assert jdbc.even_limits([(0, 5), (10, 5), (20, 5), (30, 5)], 2) == [20]
+    assert jdbc.even_limits([(0, 1), (10, 97), (20, 2)], 4) == [10, 20]
+    assert jdbc.even_limits([(5, 9)], 4) == []
+    assert jdbc.range_conditions("k", [3, 8]) == ["k < 3 OR k IS NULL", "k >= 3 AND k < 8", "k >= 8"]
+
+
 def test_profile_builds_url_and_keeps_password_out_of_repr():
     prof = jdbc.ConnectionProfile(dialect="mysql", host="db", port=3306, database="assets", user="u", password="made-up-for-test")
     assert prof.jdbc_url() == "jdbc:mysql://db:3306/assets"
