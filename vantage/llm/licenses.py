@@ -187,7 +187,7 @@ def parent_directories(path: Column) -> Column:
     return F.transform(F.sequence(depth, F.lit(0), F.lit(-1)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
 
 
-def scan_licences(files: DataFrame, path: str = "path", min_cosine: float = 0.7) -> DataFrame:
+def scan_licences(files: DataFrame, path: str = "path", min_cosine: float = 0.7, speaks: Column | None = None) -> DataFrame:
     """Add each file's ``licence`` to ``files`` (columns ``path`` and ``text``, and any others).
 
     ``licence_cosine`` is the similarity of its statement to the template; it is null for
@@ -197,13 +197,20 @@ def scan_licences(files: DataFrame, path: str = "path", min_cosine: float = 0.7)
     as they are for null texts and null paths that state nothing. Files with equal path and
     text get equal results; two licence files in one directory: the most similar counts,
     on a tie the last name in the alphabet.
+
+    ``speaks`` is for collections whose files have no telling names: a condition on the files whose
+    statements hold for their directory, instead of licence files. Of their licences the one that
+    most files state is inherited; ties are settled as above.
     """
     files = files.drop("licence", "licence_cosine", "licence_from")
     key = F.struct(F.xxhash64(path, "text"), F.hash(path, "text"))
     found = saved(licence_statements(files.select(key.alias("key"), "text").distinct(), min_cosine), "licences")
     folder = F.regexp_replace(F.col(path), "/?[^/]*$", "")
-    licence_files = files.where(F.col(path).rlike(LICENCE_FILE)).select(folder.alias("above"), key.alias("key"))
-    by_folder = licence_files.join(found, "key").groupBy("above").agg(F.max_by("licence", F.struct("cosine", "licence")).alias("inherited"))
+    named = speaks is None
+    licence_files = files.where(F.col(path).rlike(LICENCE_FILE) if named else speaks & F.col(path).isNotNull())
+    stated = licence_files.select(folder.alias("above"), key.alias("key")).join(found, "key").distinct()
+    votes = stated.groupBy("above", "licence").agg(F.max("cosine").alias("cosine"), (F.lit(1) if named else F.count("*")).alias("files"))
+    by_folder = votes.groupBy("above").agg(F.max_by("licence", F.struct("files", "cosine", "licence")).alias("inherited"))
     folders = files.where(F.col(path).isNotNull()).select(folder.alias("folder"), parent_directories(F.col(path)).alias("up")).distinct()
     nearest = (
         folders.select("folder", F.posexplode("up").alias("distance", "above"))

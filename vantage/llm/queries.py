@@ -61,10 +61,16 @@ def source_mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licences_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence of every document; a document lies in the directory of its source."""
+    """Licence of every document; a document lies in the directory of its source.
+
+    Documents have no file names, so those of a source speak for it together: a document without
+    a statement inherits the licence that most documents of its source state. ``licence_from``
+    names the source then.
+    """
     docs = _table(spark, tables_dir, "documents")
-    files = docs.select("doc_id", F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path"), "text")
-    return scan_licences(files).drop("text")
+    path = F.concat_ws("/", "source", F.col("doc_id").cast("string")).alias("path")
+    # Documents of unknown source lie above all sources and must not speak for them.
+    return scan_licences(docs.select("doc_id", path, "text", "source"), speaks=F.col("source").isNotNull()).drop("text", "source")
 
 
 def personal_data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
