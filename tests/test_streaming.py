@@ -117,3 +117,16 @@ def test_a_table_stored_as_a_folder_streams_like_a_file(spark, scratch):
     rows = [(f"2024010{i}", "index", "pv", str(i), i) for i in range(1, 9)]
     spark.createDataFrame(rows, CELLS).repartition(4).write.parquet(os.path.join(scratch, "visit_cells.parquet"))
     assert s.stream_cell_latest_query(spark, scratch).count() == 8
+
+
+def test_days_of_a_channel_share_their_state(spark, scratch):
+    keys = [f"ch1.2024-01-{day:02d} 10:00" for day in range(10, 22)]
+    write_batches(spark, scratch, "channel_order_cells", [[(k, "p", "order", "4", 1)] for k in keys] + [[(keys[0], "p", "order", "5", 2)]])
+    puts = s.read_puts_stream(spark, os.path.join(scratch, "channel_order_cells"), files_per_batch=12)
+    s._run(s.channel_daily_orders_stream(puts), f"{scratch}/log", f"{scratch}/checkpoint", "update")
+    # Ten days from the 10th on, and two from the 20th on.
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() == 2
+    # The second batch changes one day and logs only that.
+    assert s.read_log(spark, f"{scratch}/log", s.CHANNEL_DAILY_SCHEMA).count() == 13
+    got = s.read_latest(spark, f"{scratch}/log", s.CHANNEL_DAILY_SCHEMA, ["channel", "day"]).orderBy("day").collect()
+    assert [(r.day.day, r.orders, r.minutes) for r in got] == [(10, 5, 1)] + [(day, 4, 1) for day in range(11, 22)]

@@ -4,9 +4,9 @@
   store by a streaming aggregation; changed cells are upserted per batch.
 * ``channel_daily_orders`` / ``station_daily_totals``: per-group cell maps
   kept with ``applyInPandasWithState``. A group is one channel (or station)
-  and day, so its state is bounded by the minutes (or lanes) of one day; a
-  hot channel spreads over many groups.
-* ``daily_kpi``: per-(day, key head) cell maps emit exact integer deltas of
+  and up to ten days, so its state is bounded by the minutes (or lanes) of
+  these days; a hot channel spreads over many groups.
+* ``daily_kpi``: cell maps per key head and ten days emit exact integer deltas of
   the day's order total; visit cells come from a streaming aggregation.
 * ``minute_orders_watermarked``: per-minute totals of the puts that came in
   time, shown once a put from after the minute's deadline has been seen.
@@ -15,10 +15,12 @@
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
+from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -38,8 +40,9 @@ from vantage.functions.keys import (
     STATION_KEY,
     day_blank_fragments,
     key_head,
+    minute_key_fields,
     minute_key_parts,
-    station_key_parts,
+    station_key_fields,
 )
 from vantage.operators.cells import CELL_KEY, current_cells
 from vantage.plans.kpi import APP_CELL, ORDER_CELL, PV_CELL, calendar
@@ -109,47 +112,61 @@ def read_cell_latest(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- per-group cell maps ---------------------------------------------------------------
 
-# State of a group: its cells as parallel arrays (row key, qualifier, version, value).
+# State of a group: its cells as parallel arrays.
 _CELLS_STATE = StructType(
     [
-        StructField("keys", ArrayType(StringType())),
-        StructField("quals", ArrayType(StringType())),
+        StructField("days", ArrayType(StringType())),
+        StructField("cells", ArrayType(StringType())),
         StructField("versions", ArrayType(LongType())),
         StructField("vals", ArrayType(StringType())),
     ]
 )
+# Cells of some days: by day and cell, the version and value.
+_Days = dict[str, dict[str, tuple[int, str]]]
 
 
-def _merge_cells(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """Current cells of a group: its stored cells merged with the batch's puts.
+def _by_ten_days(rows: DataFrame, name: str) -> GroupedData:
+    """Group the puts of a channel or station by stretches of up to ten days of a month.
+
+    One group per day would be small, and the fixed cost of a group would then outweigh its puts.
+    """
+    return rows.withColumn("ten_days", F.substring("day_text", 1, 9)).groupBy(name, "ten_days")
+
+
+def _stored_cells(state: GroupState) -> _Days:
+    days: _Days = defaultdict(dict)
+    if state.exists:
+        for day, cell, version, value in zip(*state.get, strict=True):
+            days[day][cell] = version, value
+    return days
+
+
+def _merge_cells(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> _Days:
+    """Current cells of the days that a batch has puts for: stored cells merged with the puts.
 
     Each chunk of puts is merged as it arrives, so memory holds the group's cells and
     one chunk, however often the cells were written.
     """
-    current = pd.DataFrame(columns=["row_key", "qualifier", "version", "value"])
-    if state.exists:
-        current = pd.DataFrame(dict(zip(current.columns, state.get, strict=True)))
+    days, touched = _stored_cells(state), set()
     for pdf in pdfs:
-        frame = pdf[list(current.columns)]
-        frame = pd.concat([current, frame], ignore_index=True) if len(current) else frame
-        frame = frame.sort_values(["row_key", "qualifier", "version", "value"], kind="stable")
-        current = frame.drop_duplicates(["row_key", "qualifier"], keep="last")
-    state.update(
-        (
-            current["row_key"].tolist(),
-            current["qualifier"].tolist(),
-            [int(v) for v in current["version"]],
-            current["value"].tolist(),
-        )
-    )
-    return current
+        puts = (pdf[c].tolist() for c in ("day_text", "cell", "version", "value"))
+        for day, cell, version, value in zip(*puts, strict=True):
+            cells, put = days[day], (version, value)
+            if cell not in cells or cells[cell] < put:
+                cells[cell] = put
+        touched.update(pdf["day_text"].unique())
+    rows = [(day, cell, *put) for day, cells in days.items() for cell, put in cells.items()]
+    state.update(tuple(map(list, zip(*rows, strict=True))))
+    return {day: days[day] for day in sorted(touched)}
 
 
-def _channel_day(key, pdfs, state: GroupState):
-    channel, day = key
-    cur = _merge_cells(state, pdfs)
-    orders = int(sum(int(v) for v in cur["value"]))
-    yield pd.DataFrame({"channel": [channel], "day": [day], "orders": [orders], "minutes": [len(cur)]})
+def _order_total(cells: dict[str, tuple[int, str]]) -> int:
+    return sum(int(value) for _, value in cells.values())
+
+
+def _channel_days(key, pdfs, state: GroupState):
+    rows = [(key[0], date.fromisoformat(day), _order_total(c), len(c)) for day, c in _merge_cells(state, pdfs).items()]
+    yield pd.DataFrame(rows, columns=CHANNEL_DAILY_SCHEMA.names)
 
 
 CHANNEL_DAILY_SCHEMA = StructType(
@@ -165,29 +182,25 @@ CHANNEL_DAILY_SCHEMA = StructType(
 def channel_daily_orders_stream(puts: DataFrame) -> DataFrame:
     """Per channel and day: the current order total and minute count, updated per batch."""
     ship_code_with_tasks()
-    parts = minute_key_parts("row_key")
+    fields = minute_key_fields("row_key")
     rows = puts.where(
         (F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]) & F.col("row_key").rlike(MINUTE_KEY)
-    ).select(parts["channel"].alias("channel"), parts["day"].alias("day"), "row_key", "qualifier", "version", "value")
-    return rows.where(F.col("day").isNotNull()).groupBy("channel", "day").applyInPandasWithState(
-        _channel_day, CHANNEL_DAILY_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
+    ).select(fields["channel"].alias("channel"), fields["day_text"].alias("day_text"), F.right("row_key", F.lit(5)).alias("cell"), "version", "value")
+    rows = rows.where(F.col("day_text").try_cast("date").isNotNull())
+    return _by_ten_days(rows, "channel").applyInPandasWithState(
+        _channel_days, CHANNEL_DAILY_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def _station_day(key, pdfs, state: GroupState):
-    station, day = key
-    cur = _merge_cells(state, pdfs)
-    tct = cur.loc[cur["qualifier"] == "tct", "value"]
-    mon = cur.loc[cur["qualifier"] == "mon", "value"]
-    yield pd.DataFrame(
-        {
-            "station": [station],
-            "day": [day],
-            "tct": pd.array([int(sum(int(v) for v in tct)) if len(tct) else None], dtype="Int64"),
-            "mon": [float(sum(float(v) for v in mon)) if len(mon) else None],
-            "row_keys": [int(cur["row_key"].nunique())],
-        }
-    )
+def _station_days(key, pdfs, state: GroupState):
+    rows = []
+    for day, cells in _merge_cells(state, pdfs).items():
+        values = [(*cell.split(".", 1), value) for cell, (_, value) in sorted(cells.items())]
+        tct = [int(value) for qualifier, _, value in values if qualifier == "tct"]
+        mon = [float(value) for qualifier, _, value in values if qualifier == "mon"]
+        row_keys = len({row_key for _, row_key, _ in values})
+        rows.append((key[0], date.fromisoformat(day), sum(tct) if tct else None, sum(mon) if mon else None, row_keys))
+    yield pd.DataFrame(rows, columns=STATION_DAILY_SCHEMA.names).astype({"tct": "Int64"})
 
 
 STATION_DAILY_SCHEMA = StructType(
@@ -204,12 +217,19 @@ STATION_DAILY_SCHEMA = StructType(
 def station_daily_totals_stream(puts: DataFrame) -> DataFrame:
     """Per station and day: current ticket and takings totals, updated per batch."""
     ship_code_with_tasks()
-    parts = station_key_parts("row_key")
+    fields = station_key_fields("row_key")
     rows = puts.where(
         (F.col("family") == "p") & F.col("qualifier").isin("tct", "mon") & F.col("row_key").rlike(STATION_KEY)
-    ).select(parts["station"].alias("station"), parts["day"].alias("day"), "row_key", "qualifier", "version", "value")
-    return rows.where(F.col("day").isNotNull()).groupBy("station", "day").applyInPandasWithState(
-        _station_day, STATION_DAILY_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
+    ).select(
+        fields["station"].alias("station"),
+        fields["day_text"].alias("day_text"),
+        F.concat_ws(".", "qualifier", "row_key").alias("cell"),
+        "version",
+        "value",
+    )
+    rows = rows.where(F.col("day_text").try_cast("date").isNotNull())
+    return _by_ten_days(rows, "station").applyInPandasWithState(
+        _station_days, STATION_DAILY_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -224,18 +244,13 @@ ORDER_DELTA_SCHEMA = StructType(
 )
 
 
-def _order_delta(key, pdfs, state: GroupState):
-    day_text, _head = key
-    if state.exists:
-        keys, _quals, _versions, vals = state.get
-        old_total, old_cells = sum(int(v) for v in vals), len(keys)
-    else:
-        old_total, old_cells = 0, 0
-    cur = _merge_cells(state, pdfs)
-    new_total = int(sum(int(v) for v in cur["value"]))
-    yield pd.DataFrame(
-        {"day_text": [day_text], "d_orders": [new_total - old_total], "d_cells": [len(cur) - old_cells]}
-    )
+def _order_deltas(key, pdfs, state: GroupState):
+    before = _stored_cells(state)
+    rows = [
+        (day, _order_total(cells) - _order_total(before[day]), len(cells) - len(before[day]))
+        for day, cells in _merge_cells(state, pdfs).items()
+    ]
+    yield pd.DataFrame(rows, columns=ORDER_DELTA_SCHEMA.names)
 
 
 def order_delta_stream(puts: DataFrame, first: str, last: str) -> DataFrame:
@@ -243,12 +258,11 @@ def order_delta_stream(puts: DataFrame, first: str, last: str) -> DataFrame:
     ship_code_with_tasks()
     rows = (
         puts.where((F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]))
-        .select(F.explode(day_blank_fragments("row_key")).alias("day_text"), "row_key", "qualifier", "version", "value")
+        .select(F.explode(day_blank_fragments("row_key")).alias("day_text"), F.col("row_key").alias("cell"), "version", "value")
         .where((F.col("day_text") >= first) & (F.col("day_text") <= last))
-        .withColumn("head", key_head("row_key"))
     )
-    return rows.groupBy("day_text", "head").applyInPandasWithState(
-        _order_delta, ORDER_DELTA_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
+    return _by_ten_days(rows.withColumn("head", key_head("cell")), "head").applyInPandasWithState(
+        _order_deltas, ORDER_DELTA_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -358,9 +372,14 @@ def read_minute_orders(spark: SparkSession, out: str, lateness_minutes: int = 10
 # ---- queries over a folder of tables ---------------------------------------------------
 
 
+# Part of the folder names; to be raised when the layout of states or logs changes, as Spark cannot go on
+# from a checkpoint of another layout. The stream then starts again from the first put.
+LAYOUT = 2
+
+
 def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
     tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return work_path(spark, "streams", f"{name}-{LAYOUT}", tag)
 
 
 def stream_cell_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
