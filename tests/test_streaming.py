@@ -130,3 +130,13 @@ def test_days_of_a_channel_share_their_state(spark, scratch):
     assert s.read_log(spark, f"{scratch}/log", s.CHANNEL_DAILY_SCHEMA).count() == 13
     got = s.read_latest(spark, f"{scratch}/log", s.CHANNEL_DAILY_SCHEMA, ["channel", "day"]).orderBy("day").collect()
     assert [(r.day.day, r.orders, r.minutes) for r in got] == [(10, 5, 1)] + [(day, 4, 1) for day in range(11, 22)]
+
+
+def test_order_deltas_of_several_days_share_their_state(spark, scratch):
+    keys = [f"ch1.2024-01-{day:02d} 10:00" for day in range(10, 22)]
+    write_batches(spark, scratch, "channel_order_cells", [[(k, "p", "order", "4", 1)] for k in keys] + [[(keys[0], "p", "order", "5", 2)]])
+    puts = s.read_puts_stream(spark, os.path.join(scratch, "channel_order_cells"), files_per_batch=12)
+    s._run(s.order_delta_stream(puts, "2024-01-01", "2024-01-31"), f"{scratch}/log", f"{scratch}/checkpoint", "update")
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() == 2
+    deltas = sorted((r.batch_id, r.day_text[-2:], r.d_orders, r.d_cells) for r in s.read_log(spark, f"{scratch}/log", s.ORDER_DELTA_SCHEMA).collect())
+    assert deltas == [(0, str(day), 4, 1) for day in range(10, 22)] + [(1, "10", 1, 0)]
