@@ -140,3 +140,14 @@ def test_order_deltas_of_several_days_share_their_state(spark, scratch):
     assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() == 2
     deltas = sorted((r.batch_id, r.day_text[-2:], r.d_orders, r.d_cells) for r in s.read_log(spark, f"{scratch}/log", s.ORDER_DELTA_SCHEMA).collect())
     assert deltas == [(0, str(day), 4, 1) for day in range(10, 22)] + [(1, "10", 1, 0)]
+
+
+def test_minutes_are_put_together_from_the_log_without_state(spark, scratch):
+    t = 1705312800000  # 2024-01-15 10:00 UTC in epoch milliseconds
+    again = ("ch1.2024-01-15 10:00", "p", "order", "4", t + 1)
+    batches = [[again], [again, ("ch1.2024-01-15 10:00", "p", "order", "3", t)], [("ch1.2024-01-15 12:00", "p", "order", "1", t + 7_200_000)]]
+    write_batches(spark, scratch, "channel_order_cells", batches)
+    puts = s.read_puts_stream(spark, os.path.join(scratch, "channel_order_cells"), files_per_batch=1)
+    s.run_minute_orders(puts, f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out/minutes/checkpoint/state")
+    assert [(r.orders, r.puts) for r in s.read_minute_orders(spark, f"{scratch}/out").collect()] == [(4, 2)]

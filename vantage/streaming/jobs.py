@@ -9,14 +9,14 @@
 * ``daily_kpi``: cell maps per key head and ten days emit exact integer deltas of
   the day's order total; visit cells come from a streaming aggregation.
 * ``minute_orders_watermarked``: per-minute totals of the puts that came in
-  time, shown once a put from after the minute's deadline has been seen.
+  time, kept in a log of puts by minute and shown once a put from after the minute's deadline has been seen.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import pandas as pd
@@ -41,7 +41,6 @@ from vantage.functions.keys import (
     day_blank_fragments,
     key_head,
     minute_key_fields,
-    minute_key_parts,
     station_key_fields,
 )
 from vantage.operators.cells import CELL_KEY, current_cells
@@ -83,10 +82,12 @@ def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame
     return read_puts_stream(spark, tables_dir, path.rpartition("/")[2])
 
 
-def _run(df: DataFrame, log_path: str, checkpoint: str, mode: str) -> None:
+def _run(df: DataFrame, log_path: str, checkpoint: str, mode: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Consume all waiting puts; every batch is logged, after ``combine`` if given."""
+    write = batch_writer(log_path)
     q = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(batch_writer(log_path))
+        .foreachBatch((lambda batch, batch_id: write(combine(batch), batch_id)) if combine else write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -298,75 +299,74 @@ def read_daily_kpi(spark: SparkSession, out: str, first: str, last: str) -> Data
 
 # ---- per-minute totals with a watermark ------------------------------------------------
 
-MINUTE_ORDERS_SCHEMA = StructType(
-    [
-        StructField("channel", StringType()),
-        StructField("minute", TimestampNTZType()),
-        StructField("orders", LongType()),
-        StructField("puts", LongType()),
-    ]
+_PUT = StructType([StructField("version", LongType()), StructField("value", StringType())])
+MINUTE_PUTS_SCHEMA = StructType(
+    [StructField("channel", StringType()), StructField("minute", TimestampNTZType()), StructField("in_time", ArrayType(_PUT))]
 )
-
-
 NEWEST_PUT_SCHEMA = StructType([StructField("source", StringType()), StructField("version", LongType())])
 
 
 def minute_orders_watermarked_stream(puts: DataFrame, lateness_minutes: int = 10) -> DataFrame:
-    """Per channel and minute: the newest on-time count and the number of different on-time puts.
+    """The order puts that came in time, with their channel and minute.
 
     A minute's deadline is its end plus ``lateness_minutes``. A put is late when its put
     time (the version, epoch milliseconds) lies after the deadline; late puts are dropped
-    row by row. State is not dropped by the order in which files arrive, so the totals are
-    the same however the puts are batched; a minute keeps its few on-time puts.
+    row by row, so the totals are the same however the puts are batched.
     """
-    parts = minute_key_parts("row_key")
-    minute_ms = (
-        F.unix_date(parts["day"]).cast("bigint") * 86_400_000
-        + parts["hour"].cast("bigint") * 3_600_000
-        + parts["minute"].cast("bigint") * 60_000
-    )
-    rows = (
+    minute = F.concat(F.right("row_key", F.lit(16)), F.lit(":00")).try_cast("timestamp_ntz")
+    minutes_since_1970 = F.unix_date(F.col("minute").cast("date")).cast("bigint") * 1440 + F.hour("minute") * 60 + F.minute("minute")
+    return (
         puts.where(
             (F.col("family") == ORDER_CELL[0])
             & (F.col("qualifier") == ORDER_CELL[1])
             & F.col("row_key").rlike(MINUTE_KEY)
         )
-        .select(parts["channel"].alias("channel"), minute_ms.alias("minute_ms"), "version", "value")
-        .where(F.col("minute_ms").isNotNull())
-        .where(F.col("version") <= F.col("minute_ms") + 60_000 + lateness_minutes * 60_000)
-    )
-    since_1970 = F.make_dt_interval(secs=(F.col("minute_ms") / 1000).cast("decimal(18,6)"))
-    in_time = F.collect_set(F.struct("version", "value"))
-    return (
-        rows.withColumn("minute", F.lit("1970-01-01").cast("timestamp_ntz") + since_1970)
-        .groupBy("channel", "minute")
-        .agg(in_time.alias("in_time"))
-        .select(
-            "channel",
-            "minute",
-            F.array_max("in_time")["value"].cast("bigint").alias("orders"),
-            F.size("in_time").cast("bigint").alias("puts"),
-        )
+        .select(minute_key_fields("row_key")["channel"].alias("channel"), minute.alias("minute"), "version", "value")
+        .where(F.col("version") <= (minutes_since_1970 + 1 + lateness_minutes) * 60_000)
     )
 
 
+def _puts_by_minute(puts: DataFrame) -> DataFrame:
+    """The different puts of every channel and minute in a batch."""
+    return puts.groupBy("channel", "minute").agg(F.collect_set(F.struct("version", "value")).alias("in_time"))
+
+
 def newest_put_stream(puts: DataFrame) -> DataFrame:
     """The newest put time seen so far, by which minutes are closed."""
     return puts.groupBy(F.lit("puts").alias("source")).agg(F.max("version").alias("version"))
 
 
 def run_minute_orders(puts: DataFrame, out: str, lateness_minutes: int = 10) -> None:
-    _run(minute_orders_watermarked_stream(puts, lateness_minutes), f"{out}/minutes/log", f"{out}/minutes/checkpoint", "update")
+    """Log the on-time puts of every batch by minute, and the newest put time.
+
+    The log is the only state: a minute that gets puts in several batches is put together on
+    reading, so memory does not grow with the number of minutes.
+    """
+    _run(minute_orders_watermarked_stream(puts, lateness_minutes), f"{out}/minutes/log", f"{out}/minutes/checkpoint", "append", _puts_by_minute)
     _run(newest_put_stream(puts), f"{out}/newest/log", f"{out}/newest/checkpoint", "update")
 
 
 def read_minute_orders(spark: SparkSession, out: str, lateness_minutes: int = 10) -> DataFrame:
-    """The totals of all closed minutes: those with any put seen from after their deadline."""
-    minutes = read_latest(spark, f"{out}/minutes/log", MINUTE_ORDERS_SCHEMA, ["channel", "minute"])
+    """The totals of all closed minutes: those with any put seen from after their deadline.
+
+    ``orders`` is the newest on-time count, ``puts`` the number of different on-time puts.
+    """
+    minutes = read_log(spark, f"{out}/minutes/log", MINUTE_PUTS_SCHEMA)
     newest = read_log(spark, f"{out}/newest/log", NEWEST_PUT_SCHEMA).agg(F.max("version").alias("newest"))
     after = F.make_dt_interval(mins=F.lit(1 + lateness_minutes))
     seen = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.col("newest") / 1000).cast("decimal(18,6)"))
-    return minutes.crossJoin(F.broadcast(newest)).where(F.col("minute") + after < seen).drop("newest")
+    closed = minutes.crossJoin(F.broadcast(newest)).where(F.col("minute") + after < seen)
+    in_time = F.array_distinct(F.flatten(F.collect_list("in_time")))
+    return (
+        closed.groupBy("channel", "minute")
+        .agg(in_time.alias("in_time"))
+        .select(
+            "channel",
+            "minute",
+            F.array_max("in_time")["value"].cast("bigint").alias("orders"),
+            F.size("in_time").cast("bigint").alias("puts"),
+        )
+    )
 
 
 # ---- queries over a folder of tables ---------------------------------------------------
