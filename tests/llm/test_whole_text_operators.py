@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from vantage.llm import collocations as phrases
@@ -101,6 +103,17 @@ def test_words_that_share_an_id_are_told_apart(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == best_phrases(rows, 5, 2000)
 
 
+def test_splitting_text_takes_little_memory():
+    text = pa.array([("a" * 999 + " ") * 1000])
+    tracemalloc.start()
+    try:
+        phrases._words(text, 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 1_000_000  # no number of 8 bytes for every byte of text
+
+
 def test_no_collocations_without_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 

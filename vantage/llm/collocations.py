@@ -30,6 +30,7 @@ WORD_END = PIECE_END.copy()
 WORD_END[[*b" \t"]] = True
 
 FILTER_BITS = 27  # a bit set of 16 MB
+SLICE = 1 << 21  # bytes of text that are cut into words at once
 PAGE_BITS = 15  # bits that one row holds while the set is built
 
 
@@ -43,7 +44,7 @@ class PhraseTrie:
 
     FANOUT = 16
 
-    def __init__(self, width: int, burst: int = 1 << 17, limit: int = 3 << 20):
+    def __init__(self, width: int, burst: int = 1 << 17, limit: int = 1 << 20):
         self.width, self.burst, self.limit = width, burst, limit
         self.size = 0
         self.burst_paths: set[tuple[int, ...]] = {()}
@@ -103,13 +104,17 @@ class PhraseTrie:
         return phrases[new], np.add.reduceat(counts, np.flatnonzero(new))
 
 
-def _words(texts: pa.Array, seed: int) -> tuple[Runs, np.ndarray, np.ndarray]:
-    """Words of the texts in lower case, their ids (never 0), and a number that changes where a piece or text ends."""
+def _words(texts: pa.Array, seed: int) -> tuple[Runs, np.ndarray]:
+    """Words of the texts in lower case, and their ids (never 0)."""
     data, offsets = text_bytes(texts)
-    data = lower_ascii(data)
-    runs = runs_of(data, offsets, WORD_END)
-    text = np.repeat(np.arange(len(texts)), np.diff(runs.first))
-    return runs, np.maximum(run_hashes(runs, seed), np.uint64(1)), np.cumsum(PIECE_END[data])[runs.starts] + text
+    runs = runs_of(lower_ascii(data), offsets, WORD_END)
+    return runs, np.maximum(run_hashes(runs, seed), np.uint64(1))
+
+
+def _pieces(runs: Runs) -> np.ndarray:
+    """For every word a number that changes where a piece or text ends."""
+    text = np.repeat(np.arange(len(runs.first) - 1), np.diff(runs.first))
+    return np.searchsorted(np.flatnonzero(PIECE_END[runs.data]), runs.starts) + text
 
 
 def _named_languages(batch: pa.RecordBatch, known: dict[str, int]) -> np.ndarray:
@@ -128,8 +133,8 @@ def word_counts(docs: DataFrame, seed: int) -> DataFrame:
             language = _named_languages(batch, known)
             names = pa.array(list(known), pa.string())
             at = 0
-            for part in slices(batch, "text", limit=1 << 23):
-                runs, ids, _ = _words(part.column("text"), seed)
+            for part in slices(batch, "text", limit=SLICE):
+                runs, ids = _words(part.column("text"), seed)
                 lang = np.repeat(language[at : at + len(part)], np.diff(runs.first))
                 at += len(part)
                 # Another hash keeps words with the same id apart, so that they are noticed.
@@ -190,8 +195,9 @@ def phrase_counts(docs: DataFrame, lengths: Sequence[int], frequent: np.ndarray,
 
         for batch in batches:
             language, at = _named_languages(batch, known), 0
-            for part in slices(batch, "text"):
-                runs, ids, piece = _words(part.column("text"), seed)
+            for part in slices(batch, "text", limit=SLICE):
+                runs, ids = _words(part.column("text"), seed)
+                piece = _pieces(runs)
                 lang = np.repeat(language[at : at + len(part)], np.diff(runs.first))
                 at += len(part)
                 if width == 2:
