@@ -151,3 +151,20 @@ def test_minutes_are_put_together_from_the_log_without_state(spark, scratch):
     s.run_minute_orders(puts, f"{scratch}/out")
     assert not os.path.exists(f"{scratch}/out/minutes/checkpoint/state")
     assert [(r.orders, r.puts) for r in s.read_minute_orders(spark, f"{scratch}/out").collect()] == [(4, 2)]
+
+
+def test_a_busy_cell_reaches_its_group_once_per_batch(spark, scratch):
+    key, puts = "ch1.2024-01-15 10:00", "channel_order_cells.parquet"
+    write_batches(spark, scratch, "visit_cells.parquet", [[("20240115", "index", "pv", "3", 1)]])
+    write_batches(spark, scratch, puts, [[(key, "p", "order", str(n), n) for n in range(1, 50)], [(key, "p", "order", "50", 50)]])
+    out = s._out(spark, "daily_kpi", scratch)
+
+    def orders():
+        days = s.stream_daily_kpi_query(spark, scratch).where("orders IS NOT NULL").collect()
+        return [(str(r.day), r.orders, r.pv) for r in days], s.read_log(spark, f"{out}/orders/puts/log", s.CELL_SCHEMA).count()
+
+    assert orders() == ([("2024-01-15", 50, 3)], 1)
+    # Nothing new, then an older put and another cell: the newest count stays and nothing counts twice.
+    assert orders() == ([("2024-01-15", 50, 3)], 1)
+    write_batches(spark, scratch, puts, [[(key, "p", "order", "7", 7), ("ch1.2024-01-15 10:01", "p", "order", "2", 1)]], start=5)
+    assert orders() == ([("2024-01-15", 52, 3)], 3)

@@ -8,6 +8,8 @@
   these days; a hot channel spreads over many groups.
 * ``daily_kpi``: cell maps per key head and ten days emit exact integer deltas of
   the day's order total; visit cells come from a streaming aggregation.
+* Before puts reach these cell maps, ``newest_puts`` reduces every batch to one
+  put per cell, however often busy cells are written.
 * ``minute_orders_watermarked``: per-minute totals of the puts that came in
   time, kept in a log of puts by minute and shown once a put from after the minute's deadline has been seen.
 """
@@ -47,7 +49,7 @@ from vantage.operators.cells import CELL_KEY, current_cells
 from vantage.plans.kpi import APP_CELL, ORDER_CELL, PV_CELL, calendar
 from vantage.session import ship_code_with_tasks, work_path
 from vantage.sources.tables import table_path
-from vantage.streaming.upsert_log import batch_writer, is_folder, read_latest, read_log
+from vantage.streaming.upsert_log import batch_writer, is_folder, path_exists, read_latest, read_log
 
 CELL_SCHEMA = StructType(
     [
@@ -113,6 +115,22 @@ def read_cell_latest(spark: SparkSession, out: str) -> DataFrame:
 
 # ---- per-group cell maps ---------------------------------------------------------------
 
+
+def newest_puts(puts: DataFrame, out: str) -> DataFrame | None:
+    """Consume all waiting puts and stream the newest put of each cell in every batch.
+
+    Older puts of a batch can change no current value. Dropping them before puts are grouped
+    keeps a group's input near its number of cells, even for a channel with most of the puts.
+    The log in ``out`` keeps the remaining puts, and streams that read it keep their own
+    progress. None if there was no put yet.
+    """
+    _run(puts, f"{out}/log", f"{out}/checkpoint", "append", current_cells)
+    spark = puts.sparkSession
+    if not path_exists(spark, f"{out}/log"):
+        return None
+    return read_puts_stream(spark, f"{out}/log").select(*CELL_SCHEMA.names)
+
+
 # State of a group: its cells as parallel arrays.
 _CELLS_STATE = StructType(
     [
@@ -126,6 +144,11 @@ _CELLS_STATE = StructType(
 _Days = dict[str, dict[str, tuple[int, str]]]
 
 
+def _order_puts(puts: DataFrame) -> DataFrame:
+    """The puts of order counters."""
+    return puts.where((F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]))
+
+
 def _by_ten_days(rows: DataFrame, name: str) -> GroupedData:
     """Group the puts of a channel or station by stretches of up to ten days of a month.
 
@@ -184,9 +207,13 @@ def channel_daily_orders_stream(puts: DataFrame) -> DataFrame:
     """Per channel and day: the current order total and minute count, updated per batch."""
     ship_code_with_tasks()
     fields = minute_key_fields("row_key")
-    rows = puts.where(
-        (F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]) & F.col("row_key").rlike(MINUTE_KEY)
-    ).select(fields["channel"].alias("channel"), fields["day_text"].alias("day_text"), F.right("row_key", F.lit(5)).alias("cell"), "version", "value")
+    rows = _order_puts(puts).where(F.col("row_key").rlike(MINUTE_KEY)).select(
+        fields["channel"].alias("channel"),
+        fields["day_text"].alias("day_text"),
+        F.right("row_key", F.lit(5)).alias("cell"),
+        "version",
+        "value",
+    )
     rows = rows.where(F.col("day_text").try_cast("date").isNotNull())
     return _by_ten_days(rows, "channel").applyInPandasWithState(
         _channel_days, CHANNEL_DAILY_SCHEMA, _CELLS_STATE, "update", GroupStateTimeout.NoTimeout
@@ -258,7 +285,7 @@ def order_delta_stream(puts: DataFrame, first: str, last: str) -> DataFrame:
     """Exact changes of each day's order total, from puts of keys with 'yyyy-MM-dd ' fragments."""
     ship_code_with_tasks()
     rows = (
-        puts.where((F.col("family") == ORDER_CELL[0]) & (F.col("qualifier") == ORDER_CELL[1]))
+        _order_puts(puts)
         .select(F.explode(day_blank_fragments("row_key")).alias("day_text"), F.col("row_key").alias("cell"), "version", "value")
         .where((F.col("day_text") >= first) & (F.col("day_text") <= last))
     )
@@ -374,7 +401,7 @@ def read_minute_orders(spark: SparkSession, out: str, lateness_minutes: int = 10
 
 # Part of the folder names; to be raised when the layout of states or logs changes, as Spark cannot go on
 # from a checkpoint of another layout. The stream then starts again from the first put.
-LAYOUT = 2
+LAYOUT = 3
 
 
 def _out(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -392,16 +419,18 @@ def stream_cell_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_channel_daily_orders_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order puts and return the maintained channel-day totals."""
     out = _out(spark, "channel_daily_orders", tables_dir)
-    stream = channel_daily_orders_stream(_table_stream(spark, tables_dir, "channel_order_cells"))
-    _run(stream, f"{out}/log", f"{out}/checkpoint", "update")
+    puts = newest_puts(_order_puts(_table_stream(spark, tables_dir, "channel_order_cells")), f"{out}/puts")
+    if puts is not None:
+        _run(channel_daily_orders_stream(puts), f"{out}/log", f"{out}/checkpoint", "update")
     return read_latest(spark, f"{out}/log", CHANNEL_DAILY_SCHEMA, ["channel", "day"])
 
 
 def stream_station_daily_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the station puts and return the maintained station-day totals."""
     out = _out(spark, "station_daily_totals", tables_dir)
-    stream = station_daily_totals_stream(_table_stream(spark, tables_dir, "station_cells"))
-    _run(stream, f"{out}/log", f"{out}/checkpoint", "update")
+    puts = newest_puts(_table_stream(spark, tables_dir, "station_cells"), f"{out}/puts")
+    if puts is not None:
+        _run(station_daily_totals_stream(puts), f"{out}/log", f"{out}/checkpoint", "update")
     return read_latest(spark, f"{out}/log", STATION_DAILY_SCHEMA, ["station", "day"])
 
 
@@ -410,8 +439,9 @@ def stream_daily_kpi_query(
 ) -> DataFrame:
     """Stream both put logs and return the maintained daily KPI rows."""
     out = _out(spark, "daily_kpi", tables_dir)
-    orders = order_delta_stream(_table_stream(spark, tables_dir, "channel_order_cells"), first, last)
-    _run(orders, f"{out}/orders/log", f"{out}/orders/checkpoint", "update")
+    puts = newest_puts(_order_puts(_table_stream(spark, tables_dir, "channel_order_cells")), f"{out}/orders/puts")
+    if puts is not None:
+        _run(order_delta_stream(puts, first, last), f"{out}/orders/log", f"{out}/orders/checkpoint", "update")
     visits = daily_visit_cells_stream(_table_stream(spark, tables_dir, "visit_cells"))
     _run(visits, f"{out}/visits/log", f"{out}/visits/checkpoint", "update")
     return read_daily_kpi(spark, out, first, last)
