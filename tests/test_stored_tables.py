@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vantage.operators.cells import CELL_COLUMNS, current_cells
-from vantage.plans.cell_merge import DAILY_MERGE_SQL, daily_merge_query, merge_cells, merge_daily
+from vantage.plans.cell_merge import DAILY_MERGE_SQL, daily_merge_query, merge_cells, merge_daily, stored_cells
 from vantage.plans.register_history import sync_history
 from vantage.sources import catalog, jdbc
 from vantage.streaming.event_cells import EVENT_CELLS_SQL, event_cells_query, event_stream, feed_event_cells, read_event_cells
@@ -78,6 +78,25 @@ def test_a_merge_leaves_other_days_alone_and_can_be_repeated(spark, scratch):
     assert merge([("nodot", "p", "order", "0", 0)], "three", [None]) == [(None, 0, 0, 1)]
 
 
+def test_daily_merges_read_the_log_once_and_only_the_days_they_touch(spark, scratch):
+    log = [(f"a.2024-01-0{n} 00:00", "p", "order", str(n), n * 86_400_000) for n in range(1, 6)]
+    log += [("nodot", "p", "order", None, 86_400_000), (None, "p", "order", "1", 86_400_000), log[0]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(put):
+        read.add(1)
+        return put
+
+    report = merge_daily(spark.createDataFrame(spark.sparkContext.parallelize(log, 2).map(counted), CELLS), f"{scratch}/cells")
+    day = lambda n: dt.date(2024, 1, n)
+    expected = [(dt.date(1970, 1, n + 1), day(n), 1, 0, 0) for n in range(1, 6)] + [(dt.date(1970, 1, 2), None, 2, 0, 0)]
+    assert rows(report) == sorted(expected, key=repr)
+    assert read.value == len(log)
+    files = stored_cells(spark, f"{scratch}/cells", [day(2), None, day(9)]).inputFiles()
+    assert {os.path.basename(os.path.dirname(f)) for f in files} == {"key_day=2024-01-02", "key_day=__HIVE_DEFAULT_PARTITION__"}
+    assert stored_cells(spark, f"{scratch}/cells", [day(9)]).count() == 0
+
+
 def test_history_keeps_every_version_and_fetches_only_changes(spark, scratch):
     day = lambda n: dt.datetime(2024, 1, n)
     table = lambda data: spark.createDataFrame(data, "id long, name string, at timestamp_ntz")

@@ -18,10 +18,12 @@ from vantage.operators.cells import CELL_COLUMNS, CELL_KEY, current_cells
 from vantage.session import work_path
 from vantage.sources.files import write_parquet
 from vantage.sources.tables import read_table
-from vantage.streaming.upsert_log import path_exists
+from vantage.streaming.upsert_log import matching_paths
 
 STORED = "row_key string, family string, qualifier string, value string, version long, batch string, outcome string, key_day date"
 OUTCOMES = ("inserted", "changed", "same")
+# Up to so many partitions Spark shuffles rows without holding and sorting them; a rebalance splits large ones by size.
+UNSORTED_PARTITIONS = 200
 
 
 def key_day(row_key: Column) -> Column:
@@ -30,8 +32,13 @@ def key_day(row_key: Column) -> Column:
     return F.when((F.instr(row_key, ".") > 0) & text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_date(text, "yyyy-MM-dd"))
 
 
-def _on_days(days: list) -> Column:
-    return F.col("key_day").isin([day for day in days if day is not None]) | (F.col("key_day").isNull() & F.lit(None in days))
+def stored_cells(spark: SparkSession, folder: str, days: list) -> DataFrame:
+    """The stored cells of some key days; the partitions of other days are not even listed."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat() for day in days]
+    paths = matching_paths(spark, f"{folder}/key_day={{{','.join(names)}}}")
+    if not paths:
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", folder).parquet(*paths)
 
 
 def merge_cells(puts: DataFrame, folder: str, batch: str, days: list) -> DataFrame:
@@ -43,9 +50,8 @@ def merge_cells(puts: DataFrame, folder: str, batch: str, days: list) -> DataFra
     same``: the batch's cells that were new, changed their value or kept it.
     """
     spark = puts.sparkSession
-    stored = spark.read.schema(STORED).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], STORED)
     new = current_cells(puts).withColumn("key_day", key_day(F.col("row_key")))
-    old = stored.where(_on_days(days))
+    old = stored_cells(spark, folder, days)
     both = old.select(*CELL_COLUMNS, "key_day", F.struct("value", "batch", "outcome").alias("old")).unionByName(
         new, allowMissingColumns=True
     )
@@ -62,27 +68,35 @@ def merge_cells(puts: DataFrame, folder: str, batch: str, days: list) -> DataFra
         "key_day",
     )
     write_parquet(merged, folder, ["key_day"], replace_partitions=True)
-    found = spark.read.schema(STORED).parquet(folder).where(_on_days(days) & (F.col("batch") == batch))
+    found = stored_cells(spark, folder, days).where(F.col("batch") == batch)
     return found.groupBy("key_day").agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES])
 
 
 def merge_daily(puts: DataFrame, folder: str) -> DataFrame:
     """Merge a put log day by day, by the UTC date of the puts' versions, and report each merge.
 
-    The report has a row per batch and key day, so it is as small as the calendar and is
-    gathered on the way.
+    The log is read once and split by date into a folder of its own, so each merge reads only
+    its own puts; the folder is removed afterwards. The report has a row per batch and key day,
+    so it is as small as the calendar and is gathered on the way.
     """
+    spark = puts.sparkSession
     date = F.date_from_unix_date(F.floor(F.col("version") / 86_400_000).cast("int"))
-    dated = puts.select(date.alias("batch_date"), key_day(F.col("row_key")).alias("key_day")).distinct()
-    batches: dict = {}
-    for row in dated.collect():
-        batches.setdefault(row["batch_date"], []).append(row["key_day"])
-    report = []
-    for day in sorted(batches):
-        start = (day.toordinal() - 719_163) * 86_400_000  # day 719163 is 1970-01-01
-        batch = puts.where((F.col("version") >= start) & (F.col("version") < start + 86_400_000))
-        report += [(day, *row) for row in merge_cells(batch, folder, day.isoformat(), batches[day]).collect()]
-    return puts.sparkSession.createDataFrame(report, "batch_date date, key_day date, inserted long, changed long, same long")
+    dated = puts.select(*CELL_COLUMNS, key_day(F.col("row_key")).alias("key_day"), date.alias("batch_date"))
+    split = work_path(spark, f"dated_puts-{uuid.uuid4().hex}")
+    try:
+        write_parquet(dated.hint("rebalance", UNSORTED_PARTITIONS, "batch_date"), split, ["batch_date"])
+        dated = spark.read.schema(dated.schema).parquet(split)
+        batches: dict = {}
+        for row in dated.select("batch_date", "key_day").distinct().collect():
+            batches.setdefault(row["batch_date"], []).append(row["key_day"])
+        report = []
+        for day in sorted(batches):
+            batch = dated.where(F.col("batch_date") == day).select(*CELL_COLUMNS)
+            report += [(day, *row) for row in merge_cells(batch, folder, day.isoformat(), batches[day]).collect()]
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(split)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return spark.createDataFrame(report, "batch_date date, key_day date, inserted long, changed long, same long")
 
 
 def daily_merge_query(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
