@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from vantage.functions.keys import contains_ignore_case
 from vantage.operators.cells import cell_scan, cell_upsert, current_cells, rows_to_cells
 from vantage.plans import kpi
-from vantage.plans.cells import split_keys
+from vantage.plans.cells import compact_tables, split_keys
 
 CELLS = "row_key string, family string, qualifier string, value string, version bigint"
 
@@ -215,3 +215,16 @@ def test_case_sensitive_contains_option(spark):
     df = puts(spark, [("a.PERIOD_2024011509", "index", "pv", "1", 1), ("a.period_2024011509", "index", "pv", "1", 1)])
     assert rowkey_contains(df, "PERIOD_20240115").count() == 2
     assert [r.row_key for r in rowkey_contains(df, "PERIOD_20240115", ignore_case=False).collect()] == ["a.PERIOD_2024011509"]
+
+
+def test_put_logs_are_compacted_apart_without_their_name_in_the_sorted_rows(spark, scratch):
+    puts = [("k", "p", "q", "1", 1), ("k", "p", "q", "2", 1), ("k", "p", "q", "2", 1), (None, "p", "q", "1", 1), (None, "p", "q", None, 2)]
+    for name, part in (("a", puts), ("b", puts[:1]), ("c", [])):
+        spark.createDataFrame(part, CELLS).write.parquet(f"{scratch}/{name}.parquet")
+    found = compact_tables(spark, scratch, ["a", "b", "c", "a"])
+    assert found.columns == ["source_table", "row_key", "family", "qualifier", "value", "version"]
+    expected = [("a", "k", "p", "q", "2", 1), ("a", None, "p", "q", None, 2), ("b", "k", "p", "q", "1", 1)]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert grouped and not any("source_table" in line for line in grouped)

@@ -23,12 +23,17 @@ CELL_TABLES = ("channel_order_cells", "visit_cells", "station_cells")
 
 
 def compact_tables(spark: SparkSession, tables_dir: str, names=CELL_TABLES) -> DataFrame:
-    """Current value of every cell of several put logs, tagged with the source table."""
-    puts = None
-    for name in names:
-        t = read_table(spark, tables_dir, name).withColumn("source_table", F.lit(name))
-        puts = t if puts is None else puts.unionByName(t)
-    return current_cells(puts, extra_keys=("source_table",))
+    """Current value of every cell of several put logs, tagged with the source table.
+
+    Each log is compacted by itself and tagged afterwards, so the rows that are sorted and
+    shuffled do not carry the name of their table.
+    """
+    cells = None
+    for name in dict.fromkeys(names):
+        current = current_cells(read_table(spark, tables_dir, name))
+        t = current.select(F.lit(name).alias("source_table"), *current.columns)
+        cells = t if cells is None else cells.unionByName(t)
+    return cells
 
 
 def cell_latest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
