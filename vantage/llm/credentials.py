op10_secrets: look once per pattern, place matches only where there are any

Symptom: The secret scan took about 1,000 CPU seconds per GB, nearly all of it in regular expressions.
Evidence: Every text went through each of the six patterns two or three times, to find matches and to cut the text at them, although few texts have any.
Fix: Each pattern first looks whether a text has a match, and only then is the text cut. Assignments need a colon or an equals sign and endpoints need "://", which is checked before; three patterns pass over places where none of their words can begin.
Effect: at 0.6 GB of input CPU 611 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5325 -> 1268 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 6.14 GB, longest task 121 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 259 -> 124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from vantage.llm.scratch import saved
 
+# A lookahead names the letters that a pattern's first words begin with, so that most places in a text are passed over at once.
 # Kind, pattern and the shortest match (of group 2 for assign); findings of these kinds always count.
-ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?=[APSTapst])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 # Weak parts.
-LOGIN = r"""(?i:user(?:name|_?id)?|login|account_?id|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
-ENDPOINT = r"""(?:https?|ftp|sftp|ssh|s3|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[^\x20\x09-\x0D"'<>]+"""
+LOGIN = r"""(?=[ACLUaclu])(?i:user(?:name|_?id)?|login|account_?id|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+ENDPOINT = r"""(?=[afhmprs])(?:https?|ftp|sftp|ssh|s3|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[^\x20\x09-\x0D"'<>]+"""
 WEAK = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 KINDS = ("assign", "access", "hex", "login", "endpoint", "weak")
 
 SPAN = "array<struct<start: bigint, end: bigint>>"
+FINDING = "array<struct<start: bigint, kind: int, end: bigint>>"
 
 
 def spans_of(text: Column, pattern: str) -> Column:
@@ -69,16 +71,22 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", scope: int = 300) -> D
     words = F.regexp_extract_all(text, F.lit(WEAK), F.lit(0))
     # A random-looking word mixes digits, capitals and small letters.
     dense = F.transform(words, lambda w: F.when(w.rlike("[0-9]") & w.rlike("[A-Z]") & w.rlike("[a-z]"), w).otherwise(""))
+    assigns = text.contains(":") | text.contains("=")
+
+    def scan(kind: str, pattern: str, spans: Column, possible: Column = F.lit(True)) -> Column:
+        """Findings of a kind; only texts that have a match are cut at every match to place them."""
+        return F.when(possible & text.rlike(pattern), _of_kind(spans, kind)).otherwise(F.array().cast(FINDING)).alias(kind)
+
     scanned = saved(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             F.xxhash64("text").alias("mark"),
-            _of_kind(_long_enough(spans_of(text, ASSIGN), values, 6), "assign").alias("assign"),
-            _of_kind(_long_enough(spans_of(text, ACCESS), access, 20), "access").alias("access"),
-            _of_kind(spans_of(text, HEX), "hex").alias("hex"),
-            _of_kind(spans_of(text, LOGIN), "login").alias("login"),
-            _of_kind(spans_of(text, ENDPOINT), "endpoint").alias("endpoint"),
-            _of_kind(_long_enough(spans_of(text, WEAK), dense, 20), "weak").alias("weak"),
+            scan("assign", ASSIGN, _long_enough(spans_of(text, ASSIGN), values, 6), assigns),
+            scan("access", ACCESS, _long_enough(spans_of(text, ACCESS), access, 20)),
+            scan("hex", HEX, spans_of(text, HEX)),
+            scan("login", LOGIN, spans_of(text, LOGIN), assigns),
+            scan("endpoint", ENDPOINT, spans_of(text, ENDPOINT), text.contains("://")),
+            scan("weak", WEAK, _long_enough(spans_of(text, WEAK), dense, 20)),
         ),
         "secrets",
     )
